@@ -40,25 +40,32 @@ def layout_cells(cells: DataFrame, workbooks: DataFrame, layout: str) -> DataFra
 
 
 def value_cells(cells: DataFrame, workbooks: DataFrame, layout: str) -> DataFrame:
-    """Distinct value cells (past the descriptor columns) of one layout."""
+    """Distinct value cells (past the descriptor columns) of one layout.
+
+    Copies of a cell are identical rows, so a plain ``distinct`` removes them
+    with a hash aggregate keyed on every column.
+    """
     return (
         layout_cells(cells, workbooks, layout)
         .filter(F.col("sheet_col") >= FIRST_VALUE_COL[layout])
-        .dropDuplicates(ADDRESS)
+        .select(*ADDRESS, "header", "cell")
+        .distinct()
     )
 
 
 def row_labels(cells: DataFrame, workbooks: DataFrame, layout: str) -> DataFrame:
     """(workbook, sheet_row, taxa, stage): the taxon and stage text of each row."""
-    taxa_col, stage_col = TAXA_COL[layout], STAGE_COL[layout]
-    return (
-        layout_cells(cells, workbooks, layout)
-        .filter(F.col("sheet_col").isin(taxa_col, stage_col))
-        .groupBy("workbook", "sheet_row")
-        .agg(
-            F.max(F.when(F.col("sheet_col") == taxa_col, F.col("cell"))).alias("taxa"),
-            F.max(F.when(F.col("sheet_col") == stage_col, F.col("cell"))).alias("stage"),
+    scoped = layout_cells(cells, workbooks, layout)
+
+    def column_text(col: int, name: str) -> DataFrame:
+        return (
+            scoped.filter(F.col("sheet_col") == col)
+            .select("workbook", "sheet_row", F.col("cell").alias(name))
+            .distinct()
         )
+
+    return column_text(TAXA_COL[layout], "taxa").join(
+        column_text(STAGE_COL[layout], "stage"), ["workbook", "sheet_row"], "full"
     )
 
 

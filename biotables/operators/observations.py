@@ -9,6 +9,10 @@ from biotables.operators import cells as C
 from biotables.operators.manifest import BY_DATE, count_files
 from biotables.operators.samples import clean_sample_ids
 
+# Cell addresses are packed as sheet_row * COL_SPAN + sheet_col, so the first
+# cell behind an observation is a plain minimum of one long.
+COL_SPAN = 1 << 20
+
 OBSERVATION_COLUMNS = [
     "workbook",
     "eventID",
@@ -58,14 +62,14 @@ def observations_with_position(
             F.col("stage").alias("lifeStage"),
             "net",
             "fixative",
-            F.struct("sheet_row", "sheet_col").alias("cell_pos"),
+            (F.col("sheet_row") * COL_SPAN + F.col("sheet_col")).alias("cell_pos"),
         )
         .groupBy(*OBSERVATION_COLUMNS)
         .agg(F.min("cell_pos").alias("first_cell"))
         .select(
             *OBSERVATION_COLUMNS,
-            F.col("first_cell.sheet_row").alias("first_row"),
-            F.col("first_cell.sheet_col").alias("first_col"),
+            (F.col("first_cell") / COL_SPAN).cast("bigint").alias("first_row"),
+            (F.col("first_cell") % COL_SPAN).cast("int").alias("first_col"),
         )
     )
 

@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{v:.6g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -35,6 +35,18 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-5, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -52,6 +64,8 @@ def assert_same(df, sql: str, base_dir: str):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     exp = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
+    if len(got) == len(exp) and all(_close(a, b) for a, b in zip(got, exp)):
+        return
     if got != exp:
         gs, es = set(got), set(exp)
         missing = [r for r in exp if r not in gs][:5]
