@@ -20,11 +20,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected),
     all of one orderable type.  Returns (node, component).
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct()
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(nodes.select("node", F.col("node").alias("label")).distinct())
+    pair = F.explode(
+        F.array(
+            F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+            F.struct(F.col("dst").alias("a"), F.col("src").alias("b")),
+        )
+    )
+    both = reliable_checkpoint(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(pair.alias("e"))
+        .select(F.col("e.a").alias("src"), F.col("e.b").alias("dst"))
+        .distinct()
+    )
+    labels = reliable_checkpoint(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         from_neighbours = both.join(labels, both.src == labels.node).select(
             F.col("dst").alias("node"), "label"

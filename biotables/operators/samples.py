@@ -137,3 +137,48 @@ def sample_columns(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     return cols.withColumn(
         "sample_id", suffix_repeats(F.col("base_id"), F.row_number().over(w))
     ).drop("base_id")
+
+
+def sample_id_components(sample_ids: DataFrame) -> DataFrame:
+    """Id rows linked through shared dates or shared base ids, per ids workbook.
+
+    Rows and the values they carry form a bipartite graph (row - date, row -
+    id), so a date shared by many rows adds one edge per row rather than one
+    per pair of rows.  Components come from label propagation.
+    """
+    from biotables.operators.graph import connected_components
+
+    ids = clean_sample_ids(sample_ids, keep_base=True)
+    row_node = F.concat_ws("|", F.lit("r"), "ids_workbook", F.lpad(F.col("id_row").cast("string"), 12, "0"))
+    date_node = F.concat_ws("|", F.lit("d"), "ids_workbook", F.col("sample_date").cast("string"))
+    id_node = F.concat_ws("|", F.lit("i"), "ids_workbook", "base_id")
+    rows = ids.withColumn("node", row_node)
+    values = F.array(
+        F.when(F.col("sample_date").isNotNull(), date_node),
+        F.when(F.col("base_id") != "na", id_node),
+    )
+    edges = (
+        rows.select(F.col("node").alias("src"), F.explode(values).alias("dst"))
+        .filter(F.col("dst").isNotNull())
+    )
+    nodes = (
+        rows.select(F.explode(F.array_insert(values, 1, F.col("node"))).alias("node"))
+        .filter(F.col("node").isNotNull())
+        .distinct()
+    )
+    labels = connected_components(nodes, edges)
+    members = rows.join(labels, "node")
+    comp = members.groupBy("component").agg(
+        F.min("id_row").cast("int").alias("first_row"),
+        F.count("*").alias("size"),
+        F.count_distinct("sample_date").alias("n_dates"),
+        F.count_distinct("base_id").alias("n_ids"),
+    )
+    return members.join(comp, "component").select(
+        "ids_workbook",
+        F.col("id_row").cast("int").alias("id_row"),
+        F.col("first_row").alias("component"),
+        "size",
+        "n_dates",
+        "n_ids",
+    )

@@ -64,3 +64,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs that run Python on executors (pandas UDFs) call this first.  The
+    package is zipped once per application and handed to ``addPyFile``, which
+    serves it to every executor.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    work = tempfile.mkdtemp(prefix="biotables-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(work, "biotables"), "zip", os.path.dirname(pkg_dir), "biotables"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
