@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biotables.operators import surveys as S
-from biotables.session import Tables, reliable_checkpoint, ship_package
+from biotables.session import Tables, reliable_checkpoint, scratch_path, ship_package
+from biotables.sinks import versioned
 from biotables.sources import survey_pages as P
 
 
@@ -74,3 +76,91 @@ def survey_page_health(spark, base_dir):
 
 def survey_offset_gaps(spark, base_dir):
     return S.survey_offset_gaps(P.page_status(parsed_pages(spark, base_dir)))
+
+
+def upsert_submissions(spark: SparkSession, records: DataFrame, table_root: str) -> DataFrame:
+    """Merge records into the persistent submissions table and commit it.
+
+    The table keeps one current record per (asset_id, submission_id); a stored
+    row is replaced only by a record fetched later (requested_at, then
+    page_id, then record_index decide), so replaying pages in any order gives
+    the same table.
+    """
+    incoming = S.current_records(records).select(*SUBMISSION_COLUMNS)
+    existing = versioned.read_latest(spark, table_root)
+    merged = incoming if existing is None else S.current_records(existing.unionByName(incoming))
+    versioned.commit(spark, table_root, merged.select(*SUBMISSION_COLUMNS))
+    return versioned.read_latest(spark, table_root)
+
+
+SUBMISSION_COLUMNS = [
+    "asset_id",
+    "submission_id",
+    "page_id",
+    "requested_at",
+    "record_index",
+    "submission_time",
+    "last_edited",
+    "kind",
+    "rec",
+]
+
+
+def survey_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest all landed pages: quarantine bad replies, report repeated ids,
+    upsert the current submissions and write the tidy survey table.
+
+    Outputs under ``out_dir``: ``quarantine`` (page_id, reason, ...),
+    ``repeated_ids``, ``submissions`` (versioned) and ``tidy``.  Every output
+    is rewritten from the same pages, so a rerun changes nothing.
+    """
+    out_dir = out_dir or scratch_path(spark, "survey-ingest")
+    parsed = parsed_pages(spark, base_dir)
+    P.quarantined_pages(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    records = P.page_record_rows(parsed)
+    S.check_unique_ids(records, "warn").write.mode("overwrite").parquet(f"{out_dir}/repeated_ids")
+    current = upsert_submissions(spark, records, f"{out_dir}/submissions")
+    S.survey_tidy(current).write.mode("overwrite").parquet(f"{out_dir}/tidy")
+    status = P.page_status(parsed)
+    pages = status.groupBy("asset_id").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+    )
+    recs = records.groupBy("asset_id", "submission_id").agg(F.count("*").alias("n"))
+    per_asset = recs.groupBy("asset_id").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count("*").alias("submissions"),
+        F.count_if(F.col("n") > 1).alias("repeated_ids"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return pages.join(per_asset, "asset_id", "left").select(
+        "asset_id",
+        "pages",
+        "quarantined",
+        F.coalesce("records", zero).alias("records"),
+        F.coalesce("submissions", zero).alias("submissions"),
+        F.coalesce("repeated_ids", zero).alias("repeated_ids"),
+    )
+
+
+def survey_snapshot(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, snapshot: str = "current"
+) -> DataFrame:
+    """Store the flattened current submissions under a snapshot label.
+
+    The snapshot folder is partitioned by label; writing replaces only this
+    label's partition, so earlier snapshots stay as they were.  The result is
+    read back from the written snapshot by its label alone.
+    """
+    out_dir = out_dir or scratch_path(spark, "survey-snapshots")
+    fields = flatten_submission_fields(spark, base_dir).withColumn("snapshot", F.lit(snapshot))
+    (
+        fields.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot")
+        .parquet(out_dir)
+    )
+    back = spark.read.parquet(out_dir).filter(F.col("snapshot") == snapshot)
+    return back.groupBy("snapshot", "asset_id").agg(
+        F.count_distinct("submission_id").alias("submissions"), F.count("*").alias("fields")
+    )
