@@ -35,15 +35,19 @@ def sample_matrix_observations(cells: DataFrame, workbooks: DataFrame, sample_id
     id_side = (
         clean_sample_ids(sample_ids)
         .join(files, "ids_workbook")
-        .select("workbook", F.col("event_id").alias("id_key"), F.col("sample_date").alias("date"))
+        .select(
+            F.col("workbook").alias("id_workbook"),
+            F.col("event_id").alias("id_key"),
+            F.col("sample_date").alias("date"),
+        )
     )
     joined = cell_side.join(
         id_side,
-        (cell_side.workbook == id_side.workbook) & (cell_side.sample_id == id_side.id_key),
+        (F.col("workbook") == F.col("id_workbook")) & (F.col("sample_id") == F.col("id_key")),
         "full",
     )
     return joined.select(
-        F.coalesce(cell_side.workbook, id_side.workbook).alias("workbook"),
+        F.coalesce("workbook", "id_workbook").alias("workbook"),
         "sheet_row",
         "sheet_col",
         F.coalesce("sample_id", "id_key").alias("sample_id"),
