@@ -184,7 +184,7 @@ def annual_anomaly(obs: DataFrame) -> DataFrame:
 def abundance_trend(obs: DataFrame) -> DataFrame:
     a = annual_log_means(obs)
     n = F.count("*")
-    slope = F.covar_pop("year", "L") / F.var_pop("year")
+    slope = F.try_divide(F.covar_pop("year", "L"), F.var_pop("year"))
     return a.groupBy("station_code", "accepted").agg(
         n.cast("int").alias("n_years"),
         F.avg("L").alias("mean_log"),
@@ -470,7 +470,7 @@ def abundance_forecast(obs: DataFrame, min_years_for_trend: int = 3) -> DataFram
         F.count("*").alias("n_years"),
         F.avg("L").alias("mean_l"),
         F.avg("year").alias("mean_year"),
-        (F.covar_pop("year", "L") / F.var_pop("year")).alias("slope"),
+        F.try_divide(F.covar_pop("year", "L"), F.var_pop("year")).alias("slope"),
     )
     fit = fit.join(last, "station_code")
     last_year, last_month = F.year("last_date"), F.month("last_date")
