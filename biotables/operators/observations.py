@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biotables.functions.values import parse_plain_number, serial_to_date
 from biotables.operators import cells as C
 from biotables.operators.manifest import BY_DATE, count_files
 from biotables.operators.samples import clean_sample_ids
@@ -36,7 +37,18 @@ def observations_with_position(
     cell address among them is kept for ordering.
     """
     files = count_files(workbooks, BY_DATE).select("workbook", "ids_workbook")
-    melted = C.melt_date_matrix(cells, workbooks).join(files, "workbook")
+    # Copies of a cell are identical rows and collapse in the final distinct
+    # (with the same first address), so they need no separate shuffle here.
+    values = C.layout_cells(cells, workbooks, BY_DATE).filter(
+        F.col("sheet_col") >= C.FIRST_VALUE_COL[BY_DATE]
+    )
+    melted = values.select(
+        "workbook",
+        "sheet_row",
+        "sheet_col",
+        serial_to_date(F.col("header")).alias("sample_date"),
+        parse_plain_number(F.col("cell")).alias("density"),
+    ).join(files, "workbook")
     labels = C.row_labels(cells, workbooks, BY_DATE)
     with_labels = melted.join(labels, ["workbook", "sheet_row"], "left")
     ids = clean_sample_ids(sample_ids).select(
