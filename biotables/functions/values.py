@@ -45,29 +45,23 @@ def _strip_fraction_zeros(text: Column) -> Column:
 
 def number_text(x: Column) -> Column:
     """Number as text: up to 15 significant digits, no exponent below 1e15, and
-    no trailing zeros or point (100000, 15.2, 0, 3.33333333333333)."""
+    no trailing zeros or point (100000, 15.2, 0, 3.33333333333333).
+
+    Digits are rounded from the double's exact binary value (as C's printf
+    does), not from its shortest decimal form: ``format_number`` (Java's
+    DecimalFormat) is given as many decimals as leave 15 significant digits.
+    """
     ax = F.abs(x)
-    g = F.format_string("%.15g", x)
-    # Java's %g prints fixed notation from 1e-4 up to 1e15.
-    fixed = _strip_fraction_zeros(g)
-    # Below 1e-4 Java prints d.ddd...e-NN; spell it out as 0.000ddd...
-    sci = r"^(-?)([0-9])\.?([0-9]*)e-([0-9]+)$"
-    zeros = F.repeat(F.lit("0"), F.regexp_extract(g, sci, 4).cast("int") - 1)
-    small = _strip_fraction_zeros(
-        F.concat(
-            F.regexp_extract(g, sci, 1),
-            F.lit("0."),
-            zeros,
-            F.regexp_extract(g, sci, 2),
-            F.regexp_extract(g, sci, 3),
-        )
+    decimals = (F.lit(14) - F.floor(F.log10(ax))).cast("int")
+    plain = _strip_fraction_zeros(
+        F.regexp_replace(F.call_function("format_number", x, decimals), ",", "")
     )
     # From 1e15 up an exponent stays, with a trimmed mantissa: 1e+15.
+    g = F.format_string("%.15g", x)
     big = F.regexp_replace(F.regexp_replace(g, r"(\.[0-9]*[1-9])0+e", "$1e"), r"\.0+e", "e")
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
         .when(x == 0, F.lit("0"))
         .when(ax >= F.lit(1e15), big)
-        .when(ax < F.lit(1e-4), small)
-        .otherwise(fixed)
+        .otherwise(plain)
     )

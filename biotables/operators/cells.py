@@ -100,7 +100,10 @@ def matrix_cell_validation(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Reasons: ``not_a_number`` (text that is not a plain number), ``negative``
     (a plain number below zero), and ``header_not_a_date`` (one row per
-    date-layout column whose header is not a plain number, at sheet_row 0).
+    date-layout column and header text that is not a plain number, at
+    sheet_row 0). Dates are read from each cell's own header, so a column whose
+    cells carry a null or text header is reported even if other cells carry a
+    date.
     """
     values = value_cells(cells, workbooks, BY_DATE).unionByName(
         value_cells(cells, workbooks, BY_SAMPLE)
@@ -119,9 +122,9 @@ def matrix_cell_validation(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     headers = (
         layout_cells(cells, workbooks, BY_DATE)
         .filter(F.col("sheet_col") >= FIRST_VALUE_COL[BY_DATE])
-        .select("workbook", "sheet_col", "header")
-        .dropDuplicates(["workbook", "sheet_col"])
         .filter(~F.coalesce(is_plain_number(F.col("header")), F.lit(False)))
+        .select("workbook", "sheet_col", "header")
+        .distinct()
         .select(
             "workbook",
             F.lit(0).cast("bigint").alias("sheet_row"),
