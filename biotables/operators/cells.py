@@ -54,18 +54,21 @@ def value_cells(cells: DataFrame, workbooks: DataFrame, layout: str) -> DataFram
 
 
 def row_labels(cells: DataFrame, workbooks: DataFrame, layout: str) -> DataFrame:
-    """(workbook, sheet_row, taxa, stage): the taxon and stage text of each row."""
-    scoped = layout_cells(cells, workbooks, layout)
-
-    def column_text(col: int, name: str) -> DataFrame:
-        return (
-            scoped.filter(F.col("sheet_col") == col)
-            .select("workbook", "sheet_row", F.col("cell").alias(name))
-            .distinct()
-        )
+    """(workbook, sheet_row, taxa, stage): the taxon and stage text of each row.
 
-    return column_text(TAXA_COL[layout], "taxa").join(
-        column_text(STAGE_COL[layout], "stage"), ["workbook", "sheet_row"], "full"
+    An address holds one text (copies are equal), so one conditional aggregate
+    per row, combined map-side, reads both columns in a single scan.
+    """
+    taxa_col, stage_col = TAXA_COL[layout], STAGE_COL[layout]
+    col = F.col("sheet_col")
+    return (
+        layout_cells(cells, workbooks, layout)
+        .filter(col.isin(taxa_col, stage_col))
+        .groupBy("workbook", "sheet_row")
+        .agg(
+            F.max(F.when(col == taxa_col, F.col("cell"))).alias("taxa"),
+            F.max(F.when(col == stage_col, F.col("cell"))).alias("stage"),
+        )
     )
 
 
