@@ -17,10 +17,19 @@ def sample_matrix_observations(cells: DataFrame, workbooks: DataFrame, sample_id
     A cell whose cleaned header has no id row keeps a null date; an id row
     without a column gives one row with null cell fields.
     """
-    values = C.value_cells(cells, workbooks, BY_SAMPLE).join(
-        sample_columns(cells, workbooks).select("workbook", "sheet_col", "sample_id"),
-        ["workbook", "sheet_col"],
+    cols = sample_columns(cells, workbooks).select(
+        F.col("workbook").alias("col_workbook"),
+        F.col("sheet_col").alias("col_sheet_col"),
+        F.col("header").alias("col_header"),
+        "sample_id",
     )
+    cell_rows = C.value_cells(cells, workbooks, BY_SAMPLE)
+    values = cell_rows.join(
+        cols,
+        (cell_rows.workbook == cols.col_workbook)
+        & (cell_rows.sheet_col == cols.col_sheet_col)
+        & cell_rows.header.eqNullSafe(cols.col_header),
+    ).drop("col_workbook", "col_sheet_col", "col_header")
     labels = C.row_labels(cells, workbooks, BY_SAMPLE)
     cell_side = values.join(labels, ["workbook", "sheet_row"], "left").select(
         "workbook",

@@ -69,7 +69,7 @@ def sample_id_conflicts(
     date_cols = (
         C.melt_date_matrix(cells, workbooks)
         .select("workbook", "sheet_col", "header", "sample_date")
-        .dropDuplicates(["workbook", "sheet_col"])
+        .distinct()
         .join(by_date, "workbook")
         .select(
             "ids_workbook",
@@ -122,20 +122,22 @@ def sample_id_conflicts(
 
 
 def sample_columns(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Value columns of sample-keyed workbooks with their cleaned, unique id.
+    """(workbook, sheet_col, header, sample_id) of sample-keyed value columns.
 
-    A header repeated within a workbook takes the suffix _2, _3 in column order.
+    Each cell's own header is cleaned, so a column whose cells disagree on the
+    header gives one row per header text.  A cleaned id repeated over several
+    columns of a workbook takes the suffix _2, _3 in column order.
     """
     cols = (
         C.layout_cells(cells, workbooks, BY_SAMPLE)
         .filter(F.col("sheet_col") >= C.FIRST_VALUE_COL[BY_SAMPLE])
         .select("workbook", "sheet_col", "header")
-        .dropDuplicates(["workbook", "sheet_col"])
+        .distinct()
         .withColumn("base_id", clean_identifier(F.col("header")))
     )
     w = Window.partitionBy("workbook", "base_id").orderBy("sheet_col")
     return cols.withColumn(
-        "sample_id", suffix_repeats(F.col("base_id"), F.row_number().over(w))
+        "sample_id", suffix_repeats(F.col("base_id"), F.dense_rank().over(w))
     ).drop("base_id")
 
 
