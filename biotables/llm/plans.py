@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biotables.llm import near_duplicates, packing, token_store
+from biotables.llm import decontamination, near_duplicates, packing, token_store
 from biotables.llm.tokens import tokenizer_path
 from biotables.session import read_table, scratch_path
 
@@ -25,3 +25,10 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     store = token_store.write_store(docs, scratch_path(spark, "token-store"), tokenizer_path("byte_bpe_50k.json"))
     return token_store.read_store(spark, store)
+
+
+def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items found."""
+    return decontamination.overlaps(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    )
