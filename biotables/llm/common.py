@@ -46,6 +46,14 @@ def written(df: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of narrow rows for a join: broadcast only if it has few rows.
+
+    Beyond ``rows`` (some tens of megabytes) it is joined by a shuffle.
+    """
+    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored
+
+
 def lower_words(text: str) -> list[bytes]:
     """Words of a text, A-Z in lower case, as UTF-8 bytes.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotables.llm.common import doc_text, packed_rows, written
+from biotables.llm.common import doc_text, packed_rows, small_side, written
 
 # 1 marks a word that counts, 0 one that may differ.
 MASKS = ("11101011", "11010111")
@@ -64,7 +64,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     span = len(MASKS[0])
     compared = (
-        source.join(hits, "doc_id")
+        source.join(small_side(hits), "doc_id")
         .join(items.withColumnRenamed("words", "item_words"), "item_id")
         # The stretch around a hit, cut where the item or the document ends.
         .withColumn("before", F.expr(f"least(at, item_at, {REACH})"))
@@ -94,4 +94,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows without an id cannot be named in a finding and stay.
     """
     found = written(overlaps(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return packed_rows(docs).select("row", "doc_id").join(found, "doc_id", "left_anti").select("row.*")
+    return packed_rows(docs).select("row", "doc_id").join(small_side(found), "doc_id", "left_anti").select("row.*")

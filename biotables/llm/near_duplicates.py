@@ -20,10 +20,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biotables.llm.common import id_and_text, lower_words, packed_rows, written
+from biotables.llm.common import id_and_text, lower_words, packed_rows, small_side, written
 from biotables.operators.graph import connected_components
 
 SEED = 42
@@ -76,31 +76,32 @@ def _ball(radius: int) -> list[int]:
     ]
 
 
-def _block_masks(max_bits: int) -> list[int]:
-    """Masks that keep ``max_bits`` of ``2 * max_bits`` blocks of a fingerprint."""
+def _block_masks(max_bits: int, turn: int) -> list[int]:
+    """Masks that keep ``max_bits`` of ``2 * max_bits`` blocks, turned by some bits."""
     edges = [round(i * BITS / (2 * max_bits)) for i in range(2 * max_bits + 1)]
     blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(blocks, max_bits)]
+    masks = (sum(chosen) for chosen in combinations(blocks, max_bits))
+    return [(m << turn | m >> (BITS - turn)) & ((1 << BITS) - 1) for m in masks]
 
 
 def possible_neighbours(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Distinct fingerprints that share whole blocks with another one.
 
-    Drops only fingerprints that are provably alone within ``max_bits``.
+    Drops only fingerprints that are provably alone within ``max_bits``.  A
+    second pass with other blocks drops most that shared blocks by chance.
     """
-    keys = fingerprints.select(
-        "fingerprint", F.explode(_constants(_block_masks(max_bits))).alias("mask")
-    ).select(
-        "fingerprint",
-        F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), "mask").alias("key"),
-    )
-    shared = (
-        keys.groupBy("key")
-        .agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi"))
-        .filter("lo <> hi")
-        .select("key")
-    )
-    return keys.join(shared, "key", "left_semi").select("fingerprint").distinct()
+    left = fingerprints.select("fingerprint")
+    for turn in (0, BITS // (4 * max_bits)):
+        keys = left.select(
+            "fingerprint", F.explode(_constants(_block_masks(max_bits, turn))).alias("mask")
+        ).select("fingerprint", F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), "mask").alias("key"))
+        # Fingerprints are distinct, so a key that occurs twice has two of them.
+        shared = written(keys.groupBy("key").count().filter("count > 1").select("key"), "shared-blocks")
+        left = written(
+            keys.join(small_side(shared), "key", "left_semi").select("fingerprint").distinct(),
+            "possible-neighbours",
+        )
+    return left
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
@@ -114,8 +115,10 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits < 1:
         return fingerprints.select(F.col("fingerprint").alias("src"), F.col("fingerprint").alias("dst")).limit(0)
     near = max_bits // 2
+    parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
         possible_neighbours(fingerprints, max_bits)
+        .repartition(parts)  # few rows that become many
         .select("fingerprint", F.explode(_constants(_ball(max_bits - near))).alias("mask"))
         .select(
             F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"),
@@ -127,13 +130,21 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         F.collect_list("fingerprint").alias("members"),
         F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("src"),
     )
-    return (
+    links = (
         groups.filter((F.size("members") > 1) & F.col("src").isNotNull())
         .select("src", F.explode("members").alias("dst"))
         .filter(F.col("src") != F.col("dst"))
         .distinct()
         .filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
     )
+    # A fingerprint keeps its smallest centre, and its other centres are linked to that one.
+    smallest = F.min("src").over(Window.partitionBy("dst")).alias("smallest")
+    return (
+        links.select("src", "dst", smallest)
+        .select(F.col("smallest").alias("src"), F.explode(F.array("src", "dst")).alias("dst"))
+        .filter(F.col("src") != F.col("dst"))
+        .distinct()
+    )
 
 
 def components_of(prints: DataFrame, max_bits: int) -> DataFrame:

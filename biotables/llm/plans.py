@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biotables.llm import decontamination, near_duplicates, packing, token_store
+from biotables.llm import decontamination, language_model, near_duplicates, packing, token_store
 from biotables.llm.tokens import tokenizer_path
 from biotables.session import read_table, scratch_path
 
@@ -32,3 +32,8 @@ def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontamination.overlaps(
         read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
     )
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a hidden Markov language model."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"))
