@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from biotables.llm import decontamination, language_model, near_duplicates, packing, token_store
+from biotables.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_store,
+)
 from biotables.llm.tokens import tokenizer_path
 from biotables.session import read_table, scratch_path
 
@@ -37,3 +46,21 @@ def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a hidden Markov language model."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both views' scores, the joint score and the decision for every document."""
+    docs, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
+    return quality.scored_rows(docs, labels).drop("row")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once all repeated 400-byte strings are cut."""
+    cut = repeats.cut_texts(read_table(spark, base_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
