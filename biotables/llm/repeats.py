@@ -258,9 +258,8 @@ def cut_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "row", "doc_id", F.col("text").cast("binary").alias("text"),
         F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"),
     )
-    # Spans have no fixed number for a document, so all of them are counted.
-    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= 1_000_000
-    cut = rows.join(F.broadcast(spans) if few else spans, ["id", "text_hash"], "left").withColumn("cut", without_spans(F.col("text"), F.col("spans")))
+    # Spans have no fixed size, so they are never broadcast.
+    cut = rows.join(spans.hint("merge"), ["id", "text_hash"], "left").withColumn("cut", without_spans(F.col("text"), F.col("spans")))
     return cut.select("row", "doc_id", "text", "cut.*")
 
 
