@@ -137,7 +137,14 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         .distinct()
         .filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
     )
-    # A fingerprint keeps its smallest centre, and its other centres are linked to that one.
+    for _ in range(3):
+        links = _towards_smallest(links)
+    return links
+
+
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: everything that a fingerprint is linked
+    to is linked to the smallest of them instead."""
     smallest = F.min("src").over(Window.partitionBy("dst")).alias("smallest")
     return (
         links.select("src", "dst", smallest)
