@@ -39,8 +39,8 @@ QUOTES = "[\"'`‘’“”]"
 
 
 def fold_accents(c: Column) -> Column:
-    """Replace accented Latin letters by their ASCII letters."""
-    out = F.translate(c, ACCENTED, ASCII_BASE)
+    """Replace accented Latin letters, composed or not, by their ASCII letters."""
+    out = F.regexp_replace(F.translate(c, ACCENTED, ASCII_BASE), r"\p{M}+", "")
     for letter, ascii_text in LIGATURES:
         out = F.regexp_replace(out, letter, ascii_text)
     return out

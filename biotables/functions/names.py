@@ -1,8 +1,9 @@
-"""Taxon-name rules as native Column expressions.
+"""How a free-text taxon name is read: one interpretation, as Column expressions.
 
-A *Word* is one ASCII capital followed by ASCII lowercase letters.  White space
-includes the no-break space and the other Unicode separators.  The input is
-never trimmed.
+A name is taken apart once, into its leading word and what follows it.  From
+these parts comes one structure with the short name and the level that the
+text identifies, so both always rest on the same reading.  Texts are never
+trimmed, and a word is one ASCII capital followed by ASCII lower-case letters.
 """
 
 from __future__ import annotations
@@ -10,64 +11,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WS = r"[\s\p{Z}]"
-WORD = "[A-Z][a-z]+"
-
-# The six ordered rules that reduce a free-text name to "Genus species".
-COMPLEX_RULE = r"\+"
-FAMILY_RULE = rf"[A-Z][a-z]*idae{WS}+n\.i\."
-FAMILY_WORD = r"[A-Z][a-z]*idae"
-GROUP_RULE = rf"^{WORD}{WS}*-"
-BINOMIAL_RULE = rf"^{WORD}{WS}+(?:\({WORD}\){WS}+)?[a-z]+"
-BINOMIAL_PARTS = rf"^({WORD})(?:{WS}+\({WORD}\))?({WS}+[a-z]+)"
-LEADING_WORD = rf"^{WORD}"
-
-# Labels for the rule that fired, in rule order (rules 2 to 5).
-LEVEL_COMPLEX = "species complex"
-LEVEL_FAMILY = "family level identification"
-LEVEL_GENUS = "genus level identification"
-LEVEL_BINOMIAL = "accepted"
-
-
-def _leading_word_or_na(c: Column) -> Column:
-    # A missing word pasted into text reads "NA", as the source tools print it.
-    return F.when(c.rlike(LEADING_WORD), F.regexp_extract(c, LEADING_WORD, 0)).otherwise(
-        F.lit("NA")
-    )
+# White space of any kind, the no-break space included.
+GAP = r"[\s\p{Z}]"
 
 
-def standardize_name(c: Column) -> Column:
-    """Genus-species form of a raw taxon text; the first applying rule wins."""
-    family = F.regexp_extract(c, FAMILY_WORD, 0)
-    family_genus = F.concat(F.regexp_replace(family, "idae$", "genus"), F.lit(" sp"))
-    binomial = F.concat(
-        F.regexp_extract(c, BINOMIAL_PARTS, 1), F.regexp_extract(c, BINOMIAL_PARTS, 2)
-    )
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(c.rlike(COMPLEX_RULE), F.concat(_leading_word_or_na(c), F.lit(" spp")))
-        .when(c.rlike(FAMILY_RULE), family_genus)
-        .when(
-            c.rlike(GROUP_RULE),
-            F.concat(F.regexp_extract(c, LEADING_WORD, 0), F.lit(" indet")),
-        )
-        .when(c.rlike(BINOMIAL_RULE), binomial)
-        .otherwise(c)
-    )
+def read_name(text: Column) -> Column:
+    """Struct (name, level) of a raw taxon text; null for a null text.
+
+    From the most to the least special form:
 
+    - several taxa joined by ``+``: the leading word and ``spp``;
+    - an unidentified member of a family: the family's stem, ``genus sp``;
+    - a group named after a genus, marked by a dash: the genus and ``indet``;
+    - genus and species, with or without subgenus and author: both names;
+    - anything else stays as it is and has no level.
+    """
+    leading = F.regexp_extract(text, "^[A-Z][a-z]+", 0)
+    rest = F.substr(text, F.length(leading) + 1)
+    follows = F.regexp_replace(rest, f"^{GAP}+", "")
+    # The species keeps the gap before it; a subgenus in brackets is passed over.
+    species = F.regexp_extract(rest, f"^(?:{GAP}+[(][A-Z][a-z]+[)])?({GAP}+[a-z]+)", 1)
+    stem_of_family = F.regexp_extract(text, "([A-Z][a-z]*)idae", 1)
 
-def identification_level(c: Column) -> Column:
-    """Label of the name rule that applies; null for rules 1 and 6."""
+    def reading(name: Column, level: str | None) -> Column:
+        return F.struct(name.alias("name"), F.lit(level).cast("string").alias("level"))
+
+    has_leading = leading != ""
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(c.rlike(COMPLEX_RULE), F.lit(LEVEL_COMPLEX))
-        .when(c.rlike(FAMILY_RULE), F.lit(LEVEL_FAMILY))
-        .when(c.rlike(GROUP_RULE), F.lit(LEVEL_GENUS))
-        .when(c.rlike(BINOMIAL_RULE), F.lit(LEVEL_BINOMIAL))
-        .otherwise(F.lit(None).cast("string"))
+        F.when(text.contains("+"), reading(F.concat(F.when(has_leading, leading).otherwise("NA"), F.lit(" spp")), "species complex"))
+        .when(text.rlike(f"[A-Z][a-z]*idae{GAP}+n[.]i[.]"), reading(F.concat(stem_of_family, F.lit("genus sp")), "family level identification"))
+        .when(has_leading & follows.startswith("-"), reading(F.concat(leading, F.lit(" indet")), "genus level identification"))
+        .when(has_leading & (species != ""), reading(F.concat(leading, species), "accepted"))
+        .when(text.isNotNull(), reading(text, None))
     )
 
 
+def standardize_name(text: Column) -> Column:
+    """Short form, mostly "Genus species", of a raw taxon text."""
+    return read_name(text)["name"]
+
+
+def identification_level(text: Column) -> Column:
+    """What a raw taxon text identifies, judged by its form alone."""
+    return read_name(text)["level"]
+
+
 def genus_part(genus_species: Column) -> Column:
     """First piece of the name split at every single space."""
     return F.get(F.split(genus_species, " "), 0)

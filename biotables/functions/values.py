@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain number: optional minus, digits, optional fraction and exponent.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 # Text that starts with an ISO calendar date.
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Day zero of spreadsheet serial dates (1900 date system as spreadsheets count it).
@@ -25,7 +25,7 @@ def parse_plain_number(c: Column) -> Column:
 def serial_to_date(c: Column) -> Column:
     """Spreadsheet serial (text or number) to a date; whole days, fraction dropped."""
     text = c.cast("string")
-    days = F.floor(text.try_cast("double")).try_cast("int")
+    days = text.try_cast("double").try_cast("int")
     return F.when(text.rlike(PLAIN_NUMBER), F.date_add(F.lit(SERIAL_ORIGIN).cast("date"), days))
 
 

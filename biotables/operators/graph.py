@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from biotables.session import reliable_checkpoint
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected),
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .distinct()
     )
     labels = reliable_checkpoint(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels, both.src == labels.node).select(
             F.col("dst").alias("node"), "label"
         )
@@ -61,4 +61,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")

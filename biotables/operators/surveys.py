@@ -265,7 +265,13 @@ def survey_offset_gaps(status: DataFrame) -> DataFrame:
     return gaps.withColumn("gap_size", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def flatten_fields(current: DataFrame, max_depth: int = 64) -> DataFrame:
+def _scalar_text(v: Column) -> Column:
+    """A scalar as text; whole numbers written with an exponent lose their ``.0``."""
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(F.schema_of_variant(v) == "DOUBLE", F.regexp_replace(text, r"\.0\z", "")).otherwise(text)
+
+
+def flatten_fields(current: DataFrame) -> DataFrame:
     """Every leaf of each current record as (asset_id, submission_id, field, value).
 
     Objects extend the path with ``.key``; lists of scalars number their
@@ -283,12 +289,12 @@ def flatten_fields(current: DataFrame, max_depth: int = 64) -> DataFrame:
     )
     nodes = reliable_checkpoint(top)
     leaves = []
-    for _ in range(max_depth):
+    while True:
         obj = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
         arr = F.try_variant_get(F.col("v"), "$", "array<variant>")
         leaves.append(
             nodes.filter(obj.isNull() & arr.isNull()).select(
-                *KEY, F.col("path").alias("field"), F.try_variant_get("v", "$", "string").alias("value")
+                *KEY, F.col("path").alias("field"), _scalar_text(F.col("v")).alias("value")
             )
         )
         from_objects = nodes.filter(obj.isNotNull()).select(
@@ -311,4 +317,3 @@ def flatten_fields(current: DataFrame, max_depth: int = 64) -> DataFrame:
             for part in leaves[1:]:
                 out = out.unionByName(part)
             return out
-    raise RuntimeError("records nested deeper than max_depth")

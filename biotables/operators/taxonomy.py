@@ -176,7 +176,7 @@ def register_duplicate_names(register: DataFrame) -> DataFrame:
     )
 
 
-def resolve_synonym_chains(register: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_synonym_chains(register: DataFrame) -> DataFrame:
     """Follow each taxon's accepted-name links to the end of the chain.
 
     outcome: accepted (points to itself), resolved (reaches a self-pointing
@@ -198,7 +198,7 @@ def resolve_synonym_chains(register: DataFrame, max_rounds: int = 10_000) -> Dat
         F.lit(0).alias("hops"),
     )
     done_parts = []
-    for _ in range(max_rounds):
+    while True:
         step = walks.join(links, "at", "left")
         known = links.select(F.col("at").alias("next_row"))
         step = step.join(known, step.next == known.next_row, "left")
@@ -231,7 +231,6 @@ def resolve_synonym_chains(register: DataFrame, max_rounds: int = 10_000) -> Dat
             for part in done_parts[1:]:
                 out = out.unionByName(part)
             return out
-    raise RuntimeError("synonym chains longer than max_rounds")
 
 
 def match_key_subgenus(cells: DataFrame, workbooks: DataFrame) -> DataFrame:

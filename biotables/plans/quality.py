@@ -17,7 +17,7 @@ from biotables.plans.publication import (
     event_table,
     numbered_occurrences,
 )
-from biotables.session import Tables, reliable_checkpoint
+from biotables.session import Tables, reliable_checkpoint, scratch_path
 
 
 def event_completeness(spark, base_dir):
@@ -45,9 +45,13 @@ def vocabulary_conflicts(spark, base_dir):
     return V.vocabulary_conflicts(Tables(spark, base_dir).term_vocabulary)
 
 
-def matrix_cell_validation(spark, base_dir):
+def matrix_cell_validation(spark, base_dir, quarantine: str | None = None):
+    """Write unusable cells and columns to the quarantine table; return what it holds."""
     t = Tables(spark, base_dir)
-    return C.matrix_cell_validation(t.sheet_cells, t.workbooks)
+    quarantine = quarantine or scratch_path(spark, "quarantine")
+    found = C.matrix_cell_validation(t.sheet_cells, t.workbooks)
+    found.write.mode("overwrite").parquet(quarantine)
+    return spark.read.schema(found.schema).parquet(quarantine)
 
 
 def duplicate_matrix_rows(spark, base_dir):

@@ -37,8 +37,10 @@ def check_unique_ids(spark, base_dir, mode: str = "warn"):
     return S.check_unique_ids(record_rows(spark, base_dir), mode)
 
 
-def survey_upsert(spark, base_dir):
-    return S.survey_upsert(record_rows(spark, base_dir))
+def survey_upsert(spark, base_dir, table_root: str | None = None):
+    """Merge the landed records into the stored submissions table; return its rows."""
+    table_root = table_root or scratch_path(spark, "submissions")
+    return S.survey_upsert(upsert_submissions(spark, record_rows(spark, base_dir), table_root))
 
 
 def survey_edit_history(spark, base_dir):
@@ -160,7 +162,8 @@ def survey_snapshot(
         .partitionBy("snapshot")
         .parquet(out_dir)
     )
-    back = spark.read.parquet(out_dir).filter(F.col("snapshot") == snapshot)
+    # Labels are text, also where they look like a date or a number.
+    back = spark.read.schema(fields.schema).parquet(out_dir).filter(F.col("snapshot") == snapshot)
     return back.groupBy("snapshot", "asset_id").agg(
         F.count_distinct("submission_id").alias("submissions"), F.count("*").alias("fields")
     )

@@ -14,15 +14,18 @@ import os
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from biotables.session import ship_package
+from biotables.session import read_table, ship_package
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+CHUNK_ROWS = 50_000
 CELL_SCHEMA = "workbook string, sheet_row bigint, sheet_col int, header string, cell string"
 
 
@@ -89,22 +92,41 @@ def workbook_cells(name: str, content: bytes) -> Iterator[tuple]:
             yield name, r - 1, col, headers.get(col), values.get(col)
 
 
+def workbook_table_cells(files: DataFrame) -> DataFrame:
+    """Cell rows of workbooks given as (path, content) rows.
+
+    Rows leave in chunks, so a task holds one workbook at a time.  A file that
+    is broken off or is no workbook gives one row without row, column or cell.
+    """
+    ship_package(files.sparkSession)
+    columns = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                name = os.path.basename(path)
+                try:
+                    rows = workbook_cells(name, bytes(content))
+                    while chunk := list(islice(rows, CHUNK_ROWS)):
+                        yield pd.DataFrame(chunk, columns=columns)
+                except (zipfile.BadZipFile, EOFError, KeyError, ET.ParseError, zlib.error):
+                    yield pd.DataFrame([(name, None, None, None, None)], columns=columns)
+
+    return files.select("path", "content").mapInPandas(decode, CELL_SCHEMA)
+
+
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Cell rows of every ``.xlsx`` file under ``folder``."""
-    ship_package(spark)
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "content")
     )
+    return workbook_table_cells(files)
 
-    def decode(batches):
-        for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(workbook_cells(os.path.basename(path), bytes(content)))
-            yield pd.DataFrame(rows, columns=["workbook", "sheet_row", "sheet_col", "header", "cell"])
 
-    return files.mapInPandas(decode, CELL_SCHEMA)
+def landed_workbook_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cell rows of every workbook in the table of landed files."""
+    files = read_table(spark, base_dir, "workbook_files")
+    return workbook_table_cells(files.withColumnRenamed("file_path", "path"))

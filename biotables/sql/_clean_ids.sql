@@ -8,7 +8,7 @@ clean_ids AS (
             SELECT ids_workbook, id_row, net, fixative, date_cell,
                    CASE
                      WHEN regexp_full_match(date_cell, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')
-                       THEN DATE '1899-12-30' + TRY_CAST(floor(TRY_CAST(date_cell AS DOUBLE)) AS INTEGER)
+                       THEN DATE '1899-12-30' + TRY_CAST(trunc(TRY_CAST(date_cell AS DOUBLE)) AS INTEGER)
                      WHEN regexp_matches(date_cell, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
                        THEN TRY_CAST(substr(date_cell, 1, 10) AS DATE)
                    END AS sample_date,

@@ -11,7 +11,7 @@ files AS (
 ), melted AS (
     SELECT workbook, sheet_row, sheet_col,
            CASE WHEN regexp_full_match(header, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')
-                THEN DATE '1899-12-30' + TRY_CAST(floor(TRY_CAST(header AS DOUBLE)) AS INTEGER) END AS sample_date,
+                THEN DATE '1899-12-30' + TRY_CAST(trunc(TRY_CAST(header AS DOUBLE)) AS INTEGER) END AS sample_date,
            CASE WHEN regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')
                 THEN TRY_CAST(cell AS DOUBLE) END AS density
     FROM date_cells WHERE sheet_col >= 11

@@ -89,3 +89,10 @@ def test_sample_dates(spark):
         .collect()
     ]
     assert got == ["1984-01-26", "1984-01-26", None, "2019-01-08", "2019-01-08", None, None, None]
+
+
+def test_only_whole_numbers_and_folded_marks(spark):
+    row = spark.createDataFrame([("12\n", "-1.5", "é 1")], "a string, b string, c string").select(
+        V.parse_plain_number(F.col("a")), V.serial_to_date(F.col("b")).cast("string"), I.clean_identifier(F.col("c"))
+    ).first()
+    assert tuple(row) == (None, "1899-12-29", "e_1")
