@@ -46,6 +46,16 @@ def written(df: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, key: Column, rows: int, total: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, chosen by the hash ``key``.
+
+    ``total`` is about the number of rows.  Most rows are left out in the scan, so
+    the last sort meets a few times ``rows``, however large the table is.
+    """
+    kept = min(1.0, 4 * rows / max(total, 1))
+    return df.filter(F.pmod(key, F.lit(1 << 30)) < int(kept * (1 << 30)) + 1).orderBy(key).limit(rows)
+
+
 def small_side(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """A stored table of narrow rows for a join: broadcast only if it has few rows.
 

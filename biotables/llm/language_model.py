@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotables.llm.common import id_and_text, lower_words, written
+from biotables.llm.common import hash_sample, id_and_text, lower_words, written
 
 STATES = 6
 FREQUENT = 1 << 15  # words that are classes of their own
@@ -154,9 +154,26 @@ def _reestimated(model: Model, first: np.ndarray, moves: np.ndarray, emitted: np
     )
 
 
+def most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The most frequent words, in order, ``most`` at the most.
+
+    Counts are put into steps of one percent, and whole steps are taken from the
+    top, so no task has to sort all words.
+    """
+    step = F.floor(F.log(F.col("count").cast("double")) * 100)
+    taken, lowest = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["step"]
+    chosen = counts.filter(step >= lowest) if lowest is not None else counts.limit(0)
+    return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def first_model(counts: DataFrame, training: DataFrame, states: int) -> Model:
     """Class sizes from all counts; a first guess at the states from a bounded sample."""
-    top = counts.orderBy(F.desc("count"), "word").limit(REMEMBERED).toArrow()
+    top = most_frequent(counts, REMEMBERED)
     words, numbers = top["word"].to_numpy(), top["count"].to_numpy()
     own = np.arange(len(words)) < FREQUENT
     classes = np.where(own, np.arange(len(words)), FREQUENT + (words & (SHARED - 1)))
@@ -170,13 +187,8 @@ def first_model(counts: DataFrame, training: DataFrame, states: int) -> Model:
     emit = sizes[:, None] * noise
     move = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
     model = Model(words[order], numbers[order], classes[order], sizes, np.full(states, 1 / states), move, emit / emit.sum(axis=0))
-    sample = (
-        training.filter(F.size("words").between(20, SAMPLE_WORDS))
-        .orderBy(F.xxhash64("words"))
-        .limit(SAMPLE_TEXTS)
-        .select("words")
-        .toArrow()["words"]
-    )
+    short = training.filter(F.size("words").between(20, SAMPLE_WORDS)).select("words")
+    sample = hash_sample(short, F.xxhash64("words"), SAMPLE_TEXTS, training.count()).toArrow()["words"]
     sequences = [model.look_up(np.asarray(w.values))[0] for w in sample]
     for _ in range(10 if sequences else 0):
         model = _reestimated(model, *expected_counts(model, sequences))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotables.llm.common import doc_text, packed_rows, written
+from biotables.llm.common import doc_text, hash_sample, packed_rows, written
 from biotables.session import ship_package
 
 LABELLED = 15_000  # documents to fit on, at most
@@ -127,8 +127,11 @@ def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Classifier:
     marks = labels.filter("quality IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min((F.col("quality") == 1).cast("int") * (F.col("toxic") == 0).cast("int")).alias("good"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["lang"].cast("string").alias("lang"), docs["source"].cast("string").alias("source"), doc_text(docs).alias("text"))
     ids = docs.select(docs["doc_id"].cast("long").alias("doc_id")).filter("doc_id IS NOT NULL").join(marks, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    chosen = ids.filter("good IS NOT NULL").orderBy(order).limit(LABELLED).unionByName(ids.filter("good IS NULL").orderBy(order).limit(UNLABELLED)).dropDuplicates(["doc_id"])
+    ids = written(ids.dropDuplicates(["doc_id"]), "labelled-ids")
+    known, unknown = (ids.filter(f"good IS {kind}") for kind in ("NOT NULL", "NULL"))
+    chosen = hash_sample(known, F.xxhash64("doc_id"), LABELLED, known.count()).unionByName(
+        hash_sample(unknown, F.xxhash64("doc_id"), UNLABELLED, unknown.count())
+    )
     # At most LABELLED + UNLABELLED short rows.
     sample = written(rows.join(F.broadcast(written(chosen, "sample-ids")), "doc_id"), "quality-sample")
     words = choose_words(sample.filter("good IS NOT NULL"), WORDS)

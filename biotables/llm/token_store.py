@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biotables.llm.common import doc_text, id_and_text
+from biotables.llm.common import doc_text, hash_sample, id_and_text
 from biotables.llm.tokens import encoder, read_definition
 from biotables.session import ship_package
 
@@ -52,14 +52,8 @@ def _unpacked_ids(data: bytes) -> bytes:
 
 def train_dictionary(docs: DataFrame, definition: str) -> bytes:
     """Dictionary for short documents; empty where the sample is too small for one."""
-    text = doc_text(docs)
-    sample = (
-        docs.select(text.alias("text"))
-        .filter(F.length("text").between(1, SAMPLE_CHARS))
-        .orderBy(F.xxhash64("text"))
-        .limit(SAMPLE_DOCS)
-        .collect()
-    )
+    short = docs.select(doc_text(docs).alias("text")).filter(F.length("text").between(1, SAMPLE_CHARS))
+    sample = hash_sample(short, F.xxhash64("text"), SAMPLE_DOCS, docs.count()).collect()
     ids_of = encoder(definition)
     ids = [_packed_ids(ids_of(r.text) + END_ID.to_bytes(4, "little")) for r in sample]
     try:
