@@ -17,7 +17,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Words remembered in one worker, and characters encoded at a time: both bound its memory.
-MAX_WORDS = 500_000
+MAX_WORDS = 700_000
 SEGMENT = 1 << 19
 
 # Latin letters with marks (no sign among them), and ASCII marks but the apostrophe.
@@ -25,7 +25,9 @@ LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
 MARKS = r"[!-&(-/:-@\[-`{-~]+"
 # Plain words: letters, then marks; the tokenizers cut them between the two.
 PLAIN = re.compile(f" ?{LETTERS}(?:{MARKS})?(?:\n{LETTERS}(?:{MARKS})?)*")
+STEM = re.compile(f" ?{LETTERS}")
 PART = re.compile(f" ?{LETTERS}|{MARKS}|\n")
+MARK_CHARACTERS = "".join(c for c in map(chr, range(33, 127)) if re.fullmatch(MARKS, c))
 ASCII_SPACE = re.compile(r"[\x09-\x0d ]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
@@ -88,20 +90,27 @@ class WordEncoder:
         self.keeps_space = bool(self._whole(" "))
         self.spelling = _byte_letters()
         self.words = Known(self._word)
-        self.parts = Known(self._part)
+        self.packers = [struct.Struct(f"<{n}I") for n in range(64)]
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _part(self, part: str) -> bytes:
-        spelled = (part if self.keeps_space else part.lower()).translate(self.spelling)
+    def _merged(self, part: str) -> bytes:
+        """Ids of letters or marks alone, which the tokenizers never cut further."""
+        spelled = part if self.keeps_space else part.lower()
+        spelled = spelled.replace(" ", self.spelling[32]) if spelled.isascii() else spelled.translate(self.spelling)
         ids = [t.id for t in self.merge(spelled)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return self.packers[len(ids)].pack(*ids) if len(ids) < 64 else struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
+        if STEM.fullmatch(word):
+            return self._merged(word)
+        stem = word.rstrip(MARK_CHARACTERS)
+        if stem != word and STEM.fullmatch(stem):
+            return self.words[stem] + self.words[word[len(stem) :]]
         if PLAIN.fullmatch(word):
-            return b"".join(map(self.parts.__getitem__, PART.findall(word)))
+            return b"".join(map(self.words.__getitem__, PART.findall(word)))
         return self._whole(word)
 
     def _cut(self, segment: str) -> list[str]:
