@@ -17,7 +17,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Words remembered in one worker, and characters encoded at a time: both bound its memory.
-MAX_WORDS = 700_000
+MAX_WORDS = 600_000
 SEGMENT = 1 << 19
 
 # Latin letters with marks (no sign among them), and ASCII marks but the apostrophe.
@@ -35,6 +35,8 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 # space of any kind behind the space belongs to the same run and is not cut.
 SPACE_BEFORE_WORD = re.compile(r" (?=[^\s\x1c-\x1f\x85])")
 
+SPACE_BEFORE_SPACE = re.compile(r" (?:[\s\x1c-\x1f\x85]|\Z)")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to $TOKENIZER_DIR."""
@@ -90,6 +92,7 @@ class WordEncoder:
         self.keeps_space = bool(self._whole(" "))
         self.spelling = _byte_letters()
         self.words = Known(self._word)
+        self.spaced = Known(self._spaced)  # words behind a single space
         self.packers = [struct.Struct(f"<{n}I") for n in range(64)]
 
     def _whole(self, text: str) -> bytes:
@@ -113,16 +116,23 @@ class WordEncoder:
             return b"".join(map(self.words.__getitem__, PART.findall(word)))
         return self._whole(word)
 
-    def _cut(self, segment: str) -> list[str]:
+    def _spaced(self, word: str) -> bytes:
+        stem = word.rstrip(MARK_CHARACTERS)
+        if not STEM.fullmatch(stem):
+            return self._word(" " + word)
+        return self._merged(" " + word) if stem == word else self.spaced[stem] + self.words[word[len(stem) :]]
+
+    def _pieces(self, segment: str) -> Iterator[bytes]:
         if not self.keeps_space:
-            return ASCII_SPACE.split(segment) if SEPARATORS.search(segment) else segment.split()
-        first, *rest = SPACE_BEFORE_WORD.split(segment)
-        return [first, *map(" ".__add__, rest)]
+            words = ASCII_SPACE.split(segment) if SEPARATORS.search(segment) else segment.split()
+            return map(self.words.__getitem__, words)
+        cut = SPACE_BEFORE_WORD if SPACE_BEFORE_SPACE.search(segment) else None
+        first, *rest = cut.split(segment) if cut else segment.split(" ")
+        return chain((self.words[first],), map(self.spaced.__getitem__, rest))
 
     def ids(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        pieces = (map(self.words.__getitem__, self._cut(s)) for s in _segments(text))
-        return b"".join(chain.from_iterable(pieces))
+        return b"".join(chain.from_iterable(map(self._pieces, _segments(text))))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
