@@ -103,10 +103,10 @@ def matrix_cell_validation(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Reasons: ``not_a_number`` (text that is not a plain number), ``negative``
     (a plain number below zero), and ``header_not_a_date`` (one row per
-    date-layout column and header text that is not a plain number, at
-    sheet_row 0). Dates are read from each cell's own header, so a column whose
-    cells carry a null or text header is reported even if other cells carry a
-    date.
+    date-layout column with a header that is not a plain number, at sheet_row
+    0). Dates are read from each cell's own header, so a column whose cells
+    carry a null or text header is reported even if other cells carry a date;
+    of several such headers the row shows the last in text order.
     """
     values = value_cells(cells, workbooks, BY_DATE).unionByName(
         value_cells(cells, workbooks, BY_SAMPLE)
@@ -126,8 +126,8 @@ def matrix_cell_validation(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
         layout_cells(cells, workbooks, BY_DATE)
         .filter(F.col("sheet_col") >= FIRST_VALUE_COL[BY_DATE])
         .filter(~F.coalesce(is_plain_number(F.col("header")), F.lit(False)))
-        .select("workbook", "sheet_col", "header")
-        .distinct()
+        .groupBy("workbook", "sheet_col")
+        .agg(F.max("header").alias("header"))
         .select(
             "workbook",
             F.lit(0).cast("bigint").alias("sheet_row"),
