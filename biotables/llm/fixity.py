@@ -1,8 +1,9 @@
 """Fixity audit of web archives with Merkle trees.
 
-Every record of an archive is hashed, ordered by its offset.  The hashes of a
-range of offsets give the hash of that range, neighbouring ranges give the hash
-of the range above, up to one root for each archive.  To compare two replicas
+Every record of an archive is hashed, ordered by its id.  The hashes of a range
+of ids give the hash of that range, neighbouring ranges give the hash of the
+range above, up to one root for each archive.  Ids stay when a record before
+them is lost or changes its length; offsets do not.  To compare two replicas
 only their roots are joined first; below, only the children of ranges that
 differ are looked at, down to the records that are damaged, missing or extra.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from biotables.llm.common import written
 
-RANGE_BYTES = 1 << 20
+RANGE_IDS = 64
 FANOUT = 16
 
 
@@ -36,8 +37,8 @@ def warc_record(url: Column, body: Column, record_id: Column) -> Column:
 def hashed_records(records: DataFrame) -> DataFrame:
     """(archive, record_id, offset, length, hash) of records in archive order.
 
-    ``records`` has ``archive``, ``record_id`` (the order in the archive) and the
-    bytes ``record``.  Only hashes and lengths are shuffled.  Records that
+    ``records`` has ``archive``, ``record_id`` (a whole number, the order in the
+    archive) and the bytes ``record``.  Only hashes and lengths are shuffled.  Records that
     repeat an id follow each other; a null record is an empty one.
     """
     record = F.coalesce("record", F.lit(bytearray()))
@@ -62,9 +63,14 @@ def _node(children: DataFrame, node: Column, order: str) -> DataFrame:
     )
 
 
-def tree_levels(leaves: DataFrame, levels: int, range_bytes: int, fanout: int) -> list[DataFrame]:
-    """Node hashes (archive, node, hash) from the offset ranges up to the roots."""
-    tree = [_node(leaves, F.expr(f"offset div {range_bytes}"), "offset")]
+def _id_range(ids: int) -> Column:
+    """Number of the range of ``ids`` ids that a record is in; null ids are in range 0."""
+    return F.expr(f"coalesce(record_id, 0) div {ids}")
+
+
+def tree_levels(leaves: DataFrame, levels: int, range_ids: int, fanout: int) -> list[DataFrame]:
+    """Node hashes (archive, node, hash) from the id ranges up to the roots."""
+    tree = [_node(leaves, _id_range(range_ids), "record_id")]
     for _ in range(levels):
         tree.append(_node(tree[-1], F.expr(f"node div {fanout}"), "node"))
     return tree
@@ -77,22 +83,37 @@ def _differing(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame
     return a.join(b, keys, "full_outer").filter(~F.col("hash").eqNullSafe(F.col("other_hash")))
 
 
+def _unmatched(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Records of two tables, with ``is_ours``, that have no equal on the other side.
+
+    An id that occurs several times is matched copy by copy.
+    """
+    rows = ours.withColumn("is_ours", F.lit(True)).unionByName(theirs.withColumn("is_ours", F.lit(False)))
+    same = Window.partitionBy("archive", "record_id", "hash")
+    copy = F.row_number().over(Window.partitionBy("archive", "record_id", "hash", "is_ours").orderBy("offset"))
+    in_ours, in_theirs = (F.count(F.when(side, 1)).over(same) for side in (F.col("is_ours"), ~F.col("is_ours")))
+    counted = rows.select("*", copy.alias("copy"), F.least(in_ours, in_theirs).alias("matched"))
+    return counted.filter("copy > matched").drop("copy", "matched")
+
+
 def audit(
-    replica: DataFrame, other: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT
+    replica: DataFrame, other: DataFrame, range_ids: int = RANGE_IDS, fanout: int = FANOUT
 ) -> DataFrame:
     """Locate every record in which two replicas differ.
 
     Both sides are tables of ``hashed_records``.  Returns (archive, record_id,
     offset, length, hash, other_hash, finding); the finding is ``changed``,
-    ``missing`` (only in ``replica``) or ``extra`` (only in ``other``).  Equal
+    ``missing`` (only in ``replica``) or ``extra`` (only in ``other``).  Offset
+    and length are those in ``replica``, for extra records those in ``other``.
+    Intact records that only lie at another offset are no finding.  Equal
     replicas and two empty ones give no rows.
     """
     sides = [written(s, "fixity-records") for s in (replica, other)]
-    ends = [s.agg(F.max("offset")).first()[0] or 0 for s in sides]
-    levels, top = 0, max(ends) // range_bytes
+    ends = [s.agg(F.max(F.abs(_id_range(range_ids)))).first()[0] or 0 for s in sides]
+    levels, top = 0, max(ends)
     while top:
         levels, top = levels + 1, top // fanout
-    trees = [tree_levels(s, levels, range_bytes, fanout) for s in sides]
+    trees = [tree_levels(s, levels, range_ids, fanout) for s in sides]
     suspects = None
     for ours, theirs in zip(*(reversed(t) for t in trees)):
         if suspects is not None:
@@ -104,27 +125,28 @@ def audit(
         suspects = _differing(ours, theirs, ["archive", "node"]).select("archive", F.col("node").alias("parent"))
     suspects = written(suspects, "fixity-ranges")
     a, b = (
-        s.withColumn("parent", F.expr(f"offset div {range_bytes}")).join(suspects, ["archive", "parent"], "left_semi")
+        s.withColumn("parent", _id_range(range_ids)).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
         for s in sides
     )
-    # Records at one offset that are equal on both sides are matched by their hash.
-    a, b = (
-        s.withColumn("place", F.row_number().over(Window.partitionBy("archive", "offset").orderBy("hash")))
-        for s in (a, b)
-    )
-    keys = ["archive", "offset", "place"]
-    both = a.select(*keys, "record_id", "length", "hash").join(
-        b.select(*keys, F.col("record_id").alias("other_id"), F.col("length").alias("other_length"), F.col("hash").alias("other_hash")),
-        keys,
-        "full_outer",
+    # What is left of an id on both sides is a changed record.
+    place = F.row_number().over(Window.partitionBy("archive", "record_id", "is_ours").orderBy("offset"))
+    record = F.struct("offset", "length", "hash")
+    found = (
+        _unmatched(a, b)
+        .withColumn("place", place)
+        .groupBy("archive", "record_id", "place")
+        .agg(
+            F.max(F.when(F.col("is_ours"), record)).alias("ours"),
+            F.max(F.when(~F.col("is_ours"), record)).alias("theirs"),
+        )
     )
-    finding = F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("changed")
-    return both.filter(~F.col("hash").eqNullSafe(F.col("other_hash"))).select(
+    finding = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
+    return found.select(
         "archive",
-        F.coalesce("record_id", "other_id").alias("record_id"),
-        "offset",
-        F.coalesce("length", "other_length").alias("length"),
-        "hash",
-        "other_hash",
+        "record_id",
+        F.coalesce("ours.offset", "theirs.offset").alias("offset"),
+        F.coalesce("ours.length", "theirs.length").alias("length"),
+        F.col("ours.hash").alias("hash"),
+        F.col("theirs.hash").alias("other_hash"),
         finding.alias("finding"),
     )
