@@ -23,8 +23,10 @@ def planted():
 
 
 def found_by_definition(text, item):
-    """True if an aligned stretch with an unbroken seed agrees in enough words."""
+    """True if an aligned stretch with an unbroken seed agrees in enough words, or a short item is there whole."""
     a, b = (re.findall(r"[^\W_]+", (t or "").lower()) for t in (text, item))
+    if 0 < len(b) < 8:
+        return any(a[i : i + len(b)] == b for i in range(len(a)))
     for i in range(len(a) - 7):
         for j in range(len(b) - 7):
             if any(all(a[i + k] == b[j + k] for k in range(8) if m[k] == "1") for m in D.MASKS):
@@ -40,7 +42,22 @@ def test_overlaps_equal_a_plain_search(spark):
     got = {(r.doc_id, r.item_id) for r in D.overlaps(documents(spark, texts), benchmark).collect()}
     want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(ITEMS) if found_by_definition(t, item)}
     assert got == want
-    assert {(9 + i, i) for i in range(4)} | {(13, 2), (14, 1)} == want
+    assert {(9 + i, i) for i in range(4)} | {(13, 2), (14, 1), (16, 6)} == want
+
+
+def test_items_without_spaces_or_ids(spark):
+    chinese, thai = "海洋里的浮游生物每天晚上游到水面", "แพลงก์ตอนลอยอยู่ในทะเล"
+    texts = [f"我们知道{chinese}然后回去", f"เรารู้ว่า{thai}ทุกวัน", f"{words(1, 40)} {ITEMS[1]}", "今天海洋很平静", f"in {words(2, 3)} there"]
+    rows = [(1, chinese), (2, thai), (None, ITEMS[1]), (None, words(2, 3)), (None, words(3, 30))]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in D.overlaps(documents(spark, texts), benchmark).collect())
+    assert got == [(0, 1), (1, 2), (2, None), (4, None)]
+
+
+def test_clean_text_that_shares_an_id_stays(spark):
+    benchmark = spark.createDataFrame([(1, ITEMS[2])], "item_id long, text string")
+    docs = documents(spark, [(1, ITEMS[2], None, None, None), (1, words(1, 50), None, None, None)])
+    assert [r.text for r in D.drop_contaminated(docs, benchmark).collect()] == [words(1, 50)]
 
 
 def test_contaminated_rows_go(spark):
