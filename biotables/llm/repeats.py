@@ -13,6 +13,9 @@ suffixes.  Most text is unique, so only text that may repeat is sorted:
 
 An anchor with too many different cells for one task is not sorted there: the
 windows of its cells are counted by hash over all tasks instead.
+
+Passages can also be given by a number of words.  Stretches of that many words
+that are shorter than ``length`` bytes are few, and are counted by hash.
 """
 
 from __future__ import annotations
@@ -224,6 +227,43 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
+STRETCHES = "id long, text_hash long, start long, stop long, hash long"
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def short_stretches(text: bytes, words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``words`` whole words of under ``length`` bytes starts and stops."""
+    edges = np.flatnonzero(np.diff(IS_SPACE[np.frombuffer(text, np.uint8)], prepend=True, append=True))
+    starts, stops = edges[::2], edges[1::2][words - 1 :]
+    starts = starts[: len(stops)]
+    short = stops - starts < length
+    return starts[short], stops[short]
+
+
+def repeated_stretches(docs: DataFrame, words: int, length: int) -> DataFrame:
+    """(id, text_hash, spans): byte ranges of ``words`` words, under ``length`` bytes
+    together, that occur elsewhere."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in STRETCHES.split(", ")]
+        for batch in batches:
+            for i, h, value in zip(batch["id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
+                text = value.as_py()
+                starts, stops = short_stretches(text, words, length)
+                if len(starts):
+                    hashes = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+                    columns = [np.full(len(starts), i), np.full(len(starts), h), starts, stops, np.array(hashes, np.uint64).view(np.int64)]
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
+
+    found = written(named_texts(docs).mapInArrow(find, STRETCHES), "short-stretches")
+    repeated = written(found.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-stretches")
+    return (
+        found.join(small_side(repeated), "hash", "left_semi")
+        .groupBy("id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    )
+
+
 def without_spans(text: Column, spans: Column) -> Column:
     """The text without some byte ranges, with the number of bytes and runs removed."""
 
@@ -245,15 +285,20 @@ def without_spans(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def cut_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def cut_texts(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """(row, doc_id, text, kept, n_removed, n_spans) without repeated strings.
 
     Every byte goes that lies in a string of ``length`` bytes which also starts
     anywhere else, in the same document or another one, the first occurrence
-    included.  Texts are bytes; null texts count as empty.  Texts shorter than
-    ``length`` stay whole.  Repeated rows repeat each other.
+    included.  With ``words``, so does every string of that many whole words,
+    however short.  Texts are bytes; null texts count as empty.  Texts shorter
+    than both stay whole.  Repeated rows repeat each other.
     """
-    spans = written(repeated_spans(docs, length), "repeated-spans")
+    spans = repeated_spans(docs, length)
+    if words:
+        both = spans.unionByName(repeated_stretches(docs, words, length))
+        spans = both.groupBy("id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = written(spans, "repeated-spans")
     rows = packed_rows(docs).select(
         "row", "doc_id", F.col("text").cast("binary").alias("text"),
         F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"),
@@ -263,13 +308,14 @@ def cut_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return cut.select("row", "doc_id", "text", "cut.*")
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Rows of ``docs`` with repeated strings cut from their texts.
+def drop_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+    """Rows of ``docs`` with repeated strings of ``length`` bytes, or ``words`` words, cut
+    from their texts.
 
     Characters cut in half go as a whole, and ``n_chars``, if there, follows the
     text.  Rows without repeats, and other columns, are left as they are.
     """
-    cut = cut_texts(docs, length)
+    cut = cut_texts(docs, length, words)
     left = F.regexp_replace(F.expr("make_valid_utf8(CAST(kept AS string))"), "�", "")
     changed = F.col("n_removed") > 0
     text = F.when(changed, left).otherwise(F.col("row.text"))

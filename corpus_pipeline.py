@@ -15,8 +15,9 @@ from biotables.llm.common import written
 from biotables.llm.tokens import tokenizer_path
 from biotables.session import read_table
 
-# Passages of some 50 words are longer than this, chance repeats are shorter.
+# A repeated passage is cut if it has this many bytes, or over 50 words in fewer bytes.
 REPEATED_BYTES = 250
+REPEATED_WORDS = 51
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that occur more than once in the corpus."""
-    return repeats.drop_repeats(docs, REPEATED_BYTES)
+    return repeats.drop_repeats(docs, REPEATED_BYTES, REPEATED_WORDS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_cut_equals_a_count_of_all_strings(spark, monkeypatch, sorted_bytes):
     assert got == dict(enumerate(cut_by_definition(corpus(), LENGTH)))
 
 
+def test_passages_of_many_short_words_go(spark):
+    passage = " ".join("abcdefg"[i * i % 7] + "xyz"[i % 3] for i in range(55))  # 164 bytes
+    texts = [f"{words(1, 30)} {passage}\n{words(2, 30)}", f"{words(3, 30)}\t{passage} {words(4, 30)}"]
+    texts += [f"{words(5, 30)} {words(6, 30)} {words(7, 30)}", f"{words(8, 30)} {words(6, 30)} {words(9, 30)}", "", None]
+    left = {r.doc_id: r.text for r in R.drop_repeats(documents(spark, texts), 250, 51).collect()}
+    assert left == {**dict(enumerate(texts)), 0: texts[0].replace(passage, ""), 1: texts[1].replace(passage, "")}
+
+
 def test_chunks_of_long_texts_meet(monkeypatch):
     text = words(3, 400).encode()
     rolling = R.RollingHash(5000)
