@@ -155,10 +155,11 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
 
 
 def components_of(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(fingerprint, component_id) for a stored table of (doc_id, fingerprint).
+    """(fingerprint, component_id, leads) for a stored table of (doc_id, fingerprint).
 
     ``component_id`` is the smallest document id reachable over links; documents
-    with equal fingerprints are linked.
+    with equal fingerprints are linked.  One fingerprint of each component
+    ``leads``: the smallest of those that the document ``component_id`` has there.
     """
     first = written(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints"
@@ -167,10 +168,17 @@ def components_of(prints: DataFrame, max_bits: int) -> DataFrame:
     ends = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(ends, links).withColumnRenamed("node", "fingerprint")
     linked = groups.join(first, "fingerprint")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "component_id")
+    lead = F.min(F.when(F.col("first_id").isNotNull(), F.struct("first_id", "fingerprint")))
+    smallest = linked.groupBy("component").agg(lead.alias("lead"))
+    named = linked.join(smallest, "component").select(
+        "fingerprint",
+        F.col("lead.first_id").alias("component_id"),
+        (F.col("fingerprint") == F.col("lead.fingerprint")).alias("leads"),
+    )
     return first.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("leads", F.lit(True)).alias("leads"),
     )
 
 
@@ -196,11 +204,25 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, max_bits: int =
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Rows of ``docs`` without near duplicates: of each group the smallest id stays.
 
-    Rows that repeat an id are one document, of which one row stays.  Rows
-    without an id cannot stand for a group and pass unchanged.
+    One row of each group stays, also where groups share an id because different
+    texts have it.  Rows without an id cannot stand for a group and pass unchanged.
     """
-    components = near_duplicate_components(docs.filter(docs["doc_id"].isNotNull()), shingle, max_bits)
-    kept = components.select(F.col("component_id").alias("doc_id")).distinct()
-    rows = packed_rows(docs).select("row", "doc_id")
-    unique = rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    source = id_and_text(docs).filter("doc_id IS NOT NULL")
+    prints = written(
+        source.select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            fingerprint_column(source["text"], shingle).alias("fingerprint"),
+        ),
+        "simhash",
+    )
+    leading = components_of(prints, max_bits).filter("leads").select("fingerprint", F.col("component_id").alias("doc_id"))
+    kept = (
+        prints.join(leading, ["fingerprint", "doc_id"])
+        .groupBy("fingerprint", "doc_id")
+        .agg(F.min("text_hash").alias("text_hash"))
+        .select("doc_id", "text_hash")
+    )
+    rows = packed_rows(docs).select("row", "doc_id", F.xxhash64("text").alias("text_hash"))
+    unique = rows.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
     return unique.select("row.*").unionByName(rows.filter("doc_id IS NULL").select("row.*"))
