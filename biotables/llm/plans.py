@@ -12,6 +12,7 @@ from biotables.llm import (
     packing,
     quality,
     repeats,
+    sharding,
     token_store,
 )
 from biotables.llm.tokens import tokenizer_path
@@ -64,3 +65,16 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard and place in it of every document; shards are equal in bytes."""
+    return sharding.shard_documents(read_table(spark, base_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),  # more shards would move all cuts
+    )
