@@ -76,20 +76,14 @@ def shard_rows(rows: DataFrame, size: str, order: list[Column], shards: int) ->
     middles = ranges.select("range", "place", weight.alias("weight")).join(F.broadcast(with_cut), "range").select(
         "cut", "target", "rows_before", (F.col("bytes_before") + F.sum("weight").over(upto) - F.expr("weight div 2")).alias("middle")
     )
-    # A cut is the number of rows before it.
-    cuts = middles.groupBy("cut").agg((F.first("rows_before") + F.count_if(F.col("middle") <= F.col("target"))).alias("first_row"))
-    starts = cuts.agg(F.array_sort(F.collect_list("first_row")).alias("starts"))
-    number = F.col("rows_before") + F.col("place")
-    placed = (
-        ranges.join(F.broadcast(offsets.select("range", "rows_before")), "range")
-        .crossJoin(F.broadcast(starts))  # one row
-        .select("row", number.alias("number"), F.filter("starts", lambda s: s <= number).alias("passed"))
-    )
-    return placed.select(
-        "row",
-        F.size("passed").alias("shard"),
-        (F.col("number") - F.coalesce(F.array_max("passed"), F.lit(0))).alias("slot"),
+    # A cut is the number of rows before it; there is one less than shards.
+    cuts = middles.groupBy("cut").agg(F.first("rows_before") + F.count_if(F.col("middle") <= F.col("target")))
+    starts = F.array(F.lit(0).cast("long"), *[F.lit(first_row).cast("long") for _, first_row in cuts.collect()])
+    placed = ranges.join(F.broadcast(offsets.select("range", "rows_before")), "range").select(
+        "row", (F.col("rows_before") + F.col("place")).alias("number")
     )
+    passed = F.filter(starts, lambda first_row: first_row <= F.col("number"))
+    return placed.select("row", (F.size(passed) - 1).alias("shard"), (F.col("number") - F.array_max(passed)).alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
