@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotables.llm.common import doc_text, packed_rows, small_side, written
@@ -168,6 +168,21 @@ def counted_repeats(members: DataFrame, length: int) -> DataFrame:
     return rows.join(repeated, ["anchor", "hash"], "left_semi").select("anchor", "content", "first", F.col("first").alias("last"))
 
 
+def merged_runs(found: DataFrame) -> DataFrame:
+    """(anchor, content, runs): one row for each cell, with its repeated windows as
+    runs (first, last) that neither meet nor overlap."""
+    cell = Window.partitionBy("anchor", "content").orderBy("first")
+    reach = F.max("last").over(cell.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first") <= reach + 1, 0).otherwise(1)
+    numbered = found.select("*", begins.alias("begins")).select("*", F.sum("begins").over(cell).alias("run"))
+    return (
+        numbered.groupBy("anchor", "content", "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("anchor", "content")
+        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    )
+
+
 def named_texts(docs: DataFrame) -> DataFrame:
     """Texts as bytes, with a name (id, text_hash) that equal rows share."""
     ship_package(docs.sparkSession)
@@ -218,12 +233,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .unionByName(counted_repeats(large, length))
         .unionByName(whole)
     )
-    found = written(found, "repeated-windows")
-    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("stop"))
+    runs = written(merged_runs(found), "repeated-windows")
+    spans = F.transform(
+        "runs",
+        lambda r: F.struct((F.col("start") + r["first"]).alias("start"), (F.col("start") + r["last"] + length).alias("stop")),
+    )
     return (
-        shared.join(found, ["anchor", "content"])
+        shared.join(runs, ["anchor", "content"])
         .groupBy("id", "text_hash")
-        .agg(F.collect_set(span).alias("spans"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(spans))).alias("spans"))
     )
 
 

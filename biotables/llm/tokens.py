@@ -86,7 +86,6 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         # Byte-level tokenizers keep white space; the others drop it and case.
         self.keeps_space = bool(self._whole(" "))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from biotables.llm import packing as P
 from biotables.llm.tokens import tokenizer_path
-from tests.llm.texts import ODD_TEXTS, documents, words
+from tests.llm.texts import ODD_TEXTS, SPECIAL, documents, words
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
@@ -35,10 +35,9 @@ def test_best_fit_equals_a_plain_search():
 
 
 def test_every_id_lies_in_one_piece(spark):
-    texts = [*ODD_TEXTS, *(words(s, 5 + 13 * s) for s in range(60)), "same text", "same text"]
+    texts = [*ODD_TEXTS, *SPECIAL, *(words(s, 5 + 13 * s) for s in range(60)), "same text", "same text"]
     rows = P.pack_documents(documents(spark, texts), tokenizer_path("word_bpe_49k.json")).collect()
     plain = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    plain.encode_special_tokens = True
     pieces, filled = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)

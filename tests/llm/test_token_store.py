@@ -9,18 +9,17 @@ from tokenizers import Tokenizer
 
 from biotables.llm import token_store as S
 from biotables.llm.tokens import tokenizer_path
-from tests.llm.texts import ODD_TEXTS, documents, words
+from tests.llm.texts import ODD_TEXTS, SPECIAL, documents, words
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
 
 def test_round_trip(spark, out_dir):
-    texts = [*ODD_TEXTS, "a  b\n c ", "<|endoftext|> it's", *(words(s, 40) for s in range(200))]
+    texts = [*ODD_TEXTS, "a  b\n c ", "<|endoftext|> it's", *SPECIAL, *(words(s, 40) for s in range(200))]
     path = tokenizer_path("byte_bpe_50k.json")
     store = S.write_store(documents(spark, texts, first_id=10), out_dir + "/store", path)
     rows = sorted(S.read_store(spark, store).collect())
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     start = 0
     for i, (text, row) in enumerate(zip(texts, rows, strict=True), start=10):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]

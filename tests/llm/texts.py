@@ -22,3 +22,9 @@ def documents(spark, texts, first_id: int = 0):
 
 
 ODD_TEXTS = [None, "", " \n ", "one", "One two three", "x" * 5000, words(1, 30000), "é ü ß", "a\x00b c"]
+
+# Special tokens of the tokenizers, alone and beside other characters.
+SPECIAL = [
+    "<|endoftext|>", "a<|endoftext|>b", "one <|endoftext|> two", "x. <|endoftext|><|startoftext|>  y\n<|endoftext|>\n",
+    "<|EndOfText|> <|endoftext |> <<|endoftext|>>", " \t<|startoftext|> (<|endoftext|>)",
+]
