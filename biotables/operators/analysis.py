@@ -12,32 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotables.operators.joins import join_null_safe
-from biotables.operators.manifest import workbook_stations
-from biotables.operators.taxonomy import name_resolution
 
 EVENT = ["workbook", "eventID", "eventDate"]
 
 
-def resolved_observations(observations: DataFrame, workbooks: DataFrame, register: DataFrame) -> DataFrame:
-    """Observations with density and date, plus station_code, accepted and family."""
-    obs = observations.filter(
-        F.col("individualCount").isNotNull() & F.col("eventDate").isNotNull()
-    )
-    names = name_resolution(
-        obs.select(F.col("scientificName").alias("original_name")).distinct(), register
-    ).select(
-        F.col("original_name").alias("name"),
-        F.col("acceptedNameUsage").alias("accepted"),
-        "family",
-    )
-    return (
-        obs.join(workbook_stations(workbooks), "workbook", "left")
-        .join(names, obs.scientificName == names.name, "left")
-        .drop("name")
-        .withColumn("year", F.year("eventDate"))
-    )
-
-
 def present(obs: DataFrame) -> DataFrame:
     """Observations of a resolved taxon with a density above zero."""
     return obs.filter(F.col("accepted").isNotNull() & (F.col("individualCount") > 0))
@@ -148,6 +126,44 @@ def monthly_climatology(obs: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_timing(obs: DataFrame) -> DataFrame:
+    """When in the year each taxon is densest at a station, against its usual timing.
+
+    Months without events are left out, not filled.  ``central_month`` is the mean
+    month weighted by monthly density (densities below zero count as zero);
+    ``usual_month`` is its mean over the years in which the taxon occurred.
+    """
+    year, month = F.year("eventDate").alias("year"), F.month("eventDate").alias("month")
+    months = _station_events(obs).groupBy("station_code", year, month).agg(F.count("*").alias("n_events"))
+    sampled = months.groupBy("station_code", "year").agg(
+        F.count("*").cast("int").alias("n_months"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
+    )
+    monthly = (
+        event_taxon_density(obs)
+        .groupBy("station_code", "accepted", year, month)
+        .agg(F.sum(F.greatest("density", F.lit(0.0))).alias("total"))
+        .filter("total > 0")
+        .join(months, ["station_code", "year", "month"])
+        .withColumn("density", F.col("total") / F.col("n_events"))
+    )
+    seasons = monthly.groupBy("station_code", "accepted", "year").agg(
+        F.max(F.struct("density", (-F.col("month")).alias("rank"))).alias("peak"),
+        (F.sum(F.col("month") * F.col("density")) / F.sum("density")).alias("central"),
+    )
+    # Rounding must not carry the mean past the sampled months.
+    central = F.least(F.greatest("central", "first_month"), "last_month")
+    timed = seasons.join(sampled, ["station_code", "year"]).withColumn("central_month", central)
+    return timed.select(
+        "station_code",
+        F.col("accepted").alias("accepted_name"),
+        F.col("year").cast("int"),
+        "n_months",
+        (-F.col("peak.rank")).cast("int").alias("peak_month"),
+        "central_month",
+        F.avg("central_month").over(Window.partitionBy("station_code", "accepted")).alias("usual_month"),
+    )
+
+
 def annual_log_means(obs: DataFrame) -> DataFrame:
     """(station_code, accepted, year, annual_mean, L) for every taxon seen at a
     station and every year with events there; absent taxa count zero."""
@@ -184,11 +200,11 @@ def annual_anomaly(obs: DataFrame) -> DataFrame:
 def abundance_trend(obs: DataFrame) -> DataFrame:
     a = annual_log_means(obs)
     n = F.count("*")
-    slope = F.try_divide(F.covar_pop("year", "L"), F.var_pop("year"))
+    # Years without a defined L enter neither the mean nor the slope.
     return a.groupBy("station_code", "accepted").agg(
         n.cast("int").alias("n_years"),
         F.avg("L").alias("mean_log"),
-        F.when((n >= 3) & (F.var_pop("year") > 0), slope).alias("slope"),
+        F.when(n >= 3, F.regr_slope("L", "year")).alias("slope"),
     ).withColumnRenamed("accepted", "accepted_name")
 
 
@@ -253,10 +269,7 @@ def event_diversity(obs: DataFrame) -> DataFrame:
     )
 
 
-def stage_structure(observations: DataFrame, workbooks: DataFrame) -> DataFrame:
-    obs = observations.filter(
-        F.col("individualCount").isNotNull() & F.col("eventDate").isNotNull()
-    ).join(workbook_stations(workbooks), "workbook", "left")
+def stage_structure(obs: DataFrame) -> DataFrame:
     stage = F.lower(F.regexp_replace("lifeStage", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     totals = obs.groupBy("station_code", F.year("eventDate").alias("year"), stage.alias("life_stage")).agg(
         F.sum("individualCount").alias("total_density")
@@ -317,13 +330,9 @@ def community_turnover(obs: DataFrame) -> DataFrame:
     )
 
 
-def sampling_gaps(observations: DataFrame, workbooks: DataFrame, max_gap: int = 45) -> DataFrame:
-    dates = (
-        observations.filter(F.col("eventDate").isNotNull())
-        .join(workbook_stations(workbooks), "workbook")
-        .select("station_code", F.col("eventDate").alias("d"))
-        .distinct()
-    )
+def sampling_gaps(observations: DataFrame, max_gap: int = 45) -> DataFrame:
+    """Stretches over ``max_gap`` days without sampling, from rows (station_code, date)."""
+    dates = observations.select("station_code", F.col("date").alias("d")).filter("d IS NOT NULL").distinct()
     w = Window.partitionBy("station_code").orderBy("d")
     gaps = dates.select(
         "station_code", F.lag("d").over(w).alias("gap_start"), F.col("d").alias("gap_end")
@@ -469,8 +478,8 @@ def abundance_forecast(obs: DataFrame, min_years_for_trend: int = 3) -> DataFram
     fit = series.groupBy("station_code", "accepted", "month").agg(
         F.count("*").alias("n_years"),
         F.avg("L").alias("mean_l"),
-        F.avg("year").alias("mean_year"),
-        F.try_divide(F.covar_pop("year", "L"), F.var_pop("year")).alias("slope"),
+        F.avg(F.when(F.col("L").isNotNull(), F.col("year"))).alias("mean_year"),
+        F.regr_slope("L", "year").alias("slope"),
     )
     fit = fit.join(last, "station_code")
     last_year, last_month = F.year("last_date"), F.month("last_date")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotables.functions.values import number_text
@@ -133,41 +135,34 @@ def emof_table(numbered: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(
-    events: DataFrame,
-    occurrences: DataFrame,
-    emof: DataFrame,
-    workbooks: DataFrame,
-    processing_time,
-) -> DataFrame:
-    """One row per date-keyed workbook: table sizes, date range, distinct taxa."""
+def run_summary(observations: DataFrame, workbooks: DataFrame, processing_time) -> DataFrame:
+    """One row per date-keyed workbook: table sizes, date range, distinct taxa.
+
+    Every observation is one occurrence, and its non-empty facts are the
+    measurements, so nothing needs to be numbered to be counted.
+    """
     files = count_files(workbooks, BY_DATE).select("workbook", "ids_workbook")
-    ev = events.groupBy("workbook").agg(
-        F.count("*").alias("total_events"),
+    facts = [F.when(F.col(kind).isNotNull() & (F.col(kind).cast("string") != ""), 1).otherwise(0) for kind, _, _ in FACTS]
+    counts = observations.groupBy("workbook").agg(
+        F.count_distinct(F.struct("eventID", "eventDate")).alias("total_events"),
+        F.count("*").alias("total_occurrences"),
+        F.sum(sum(facts[1:], facts[0])).alias("total_measurements"),
         F.min("eventDate").alias("date_min"),
         F.max("eventDate").alias("date_max"),
-    )
-    occ = occurrences.groupBy("workbook").agg(
-        F.count("*").alias("total_occurrences"),
         F.count_distinct(F.struct("scientificName")).alias("unique_taxa"),
     )
-    mof = emof.groupBy("workbook").agg(F.count("*").alias("total_measurements"))
-    zero = F.lit(0).cast("bigint")
-    return (
-        files.join(ev, "workbook", "left")
-        .join(occ, "workbook", "left")
-        .join(mof, "workbook", "left")
-        .select(
-            F.lit(processing_time).cast("timestamp").alias("processing_time"),
-            "workbook",
-            "ids_workbook",
-            F.coalesce("total_events", zero).alias("total_events"),
-            F.coalesce("total_occurrences", zero).alias("total_occurrences"),
-            F.coalesce("total_measurements", zero).alias("total_measurements"),
-            "date_min",
-            "date_max",
-            F.coalesce("unique_taxa", zero).alias("unique_taxa"),
-        )
+
+    def total(name: str) -> Column:
+        return F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+
+    return files.join(counts, "workbook", "left").select(
+        F.lit(processing_time).cast("timestamp").alias("processing_time"),
+        "workbook",
+        "ids_workbook",
+        *map(total, ("total_events", "total_occurrences", "total_measurements")),
+        "date_min",
+        "date_max",
+        total("unique_taxa"),
     )
 
 
@@ -188,16 +183,14 @@ def dataset_metadata(summary: DataFrame, description: dict, taxon_validation: bo
     )
 
 
-def required_fields_present(table: DataFrame, required: list[str]) -> bool:
-    """Schema check: every required column exists (filling is not checked)."""
-    return all(name in table.columns for name in required)
-
-
-def publication_check(events: DataFrame, occurrences: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Per date-keyed workbook: required fields present, events missing coordinates or dates."""
+def publication_check(
+    events: DataFrame, workbooks: DataFrame, occurrence_columns: Sequence[str] = OCCURRENCE_COLUMNS
+) -> DataFrame:
+    """Per date-keyed workbook: required columns present (filling is not checked),
+    events missing coordinates or dates."""
     files = count_files(workbooks, BY_DATE).select("workbook")
-    ev_ok = required_fields_present(events, REQUIRED_EVENT_FIELDS)
-    occ_ok = required_fields_present(occurrences, REQUIRED_OCCURRENCE_FIELDS)
+    ev_ok = set(REQUIRED_EVENT_FIELDS) <= set(events.columns)
+    occ_ok = set(REQUIRED_OCCURRENCE_FIELDS) <= set(occurrence_columns)
     counts = events.groupBy("workbook").agg(
         F.count_if(F.col("decimalLatitude").isNull() | F.col("decimalLongitude").isNull()).alias(
             "missing_coords"

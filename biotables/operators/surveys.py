@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,13 +121,15 @@ def repeat_group_rows(current: DataFrame) -> DataFrame:
     return rows.select(*KEY, *_entry_fields(F.col("kind")))
 
 
-def survey_tidy(current: DataFrame) -> DataFrame:
+def survey_tidy(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per current submission and taxon entry, with header fields; a
-    submission without entries keeps one row with null entry columns."""
+    submission without entries keeps one row with null entry columns.  Columns of
+    ``current`` named in ``keep`` come last."""
     rec, kind = F.col("rec"), F.col("kind")
     headers = [field(rec, key, kind).alias(name) for key, name in HEADER_FIELDS]
     rows = current.select(
         *KEY,
+        *keep,
         "kind",
         *headers,
         F.try_variant_get(rec, "$.position[0]", "double").alias("position1"),
@@ -133,17 +137,22 @@ def survey_tidy(current: DataFrame) -> DataFrame:
         F.try_variant_get(rec, "$.review.state", "string").alias("review_state"),
         F.explode_outer(_entries(current)).alias("entry"),
     )
-    return rows.select(*TIDY_COLUMNS[:-4], *_entry_fields(kind))
+    return rows.select(*TIDY_COLUMNS[:-4], *_entry_fields(kind), *keep)
 
 
-def survey_position_check(
-    current: DataFrame, lat_min=30.0, lat_max=46.0, lon_min=-6.0, lon_max=36.0
-) -> DataFrame:
+def position() -> list[Column]:
+    """(n_values, latitude, longitude) of a record's position; null unless it has two values."""
     pos = F.try_variant_get(F.col("rec"), "$.position", "array<variant>")
     n = F.coalesce(F.size(pos), F.lit(0)).cast("int")
     lat = F.when(n == 2, F.try_variant_get(F.col("rec"), "$.position[0]", "double"))
     lon = F.when(n == 2, F.try_variant_get(F.col("rec"), "$.position[1]", "double"))
-    out = current.select(*KEY, n.alias("n_values"), lat.alias("latitude"), lon.alias("longitude"))
+    return [n.alias("n_values"), lat.alias("latitude"), lon.alias("longitude")]
+
+
+def survey_position_check(
+    current: DataFrame, lat_min=30.0, lat_max=46.0, lon_min=-6.0, lon_max=36.0
+) -> DataFrame:
+    out = current.select(*KEY, *position())
     la, lo = F.col("latitude"), F.col("longitude")
     status = (
         F.when(F.col("n_values") == 0, "missing")
@@ -155,16 +164,31 @@ def survey_position_check(
     return out.withColumn("status", status)
 
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+REGISTER_ID = r"^[0-9]+\z"
+
+
+def decimal_number(text: Column) -> Column:
+    """A plain decimal as a number, each comma read as a dot; null for other text."""
+    dotted = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(dotted.rlike(PLAIN_DECIMAL), dotted.try_cast("double"))
+
+
+def register_id(text: Column) -> Column:
+    """A register id typed as digits only; null for other text."""
+    return F.when(text.rlike(REGISTER_ID), text.try_cast("bigint"))
+
+
+def station_key(station: Column) -> Column:
+    """A station code without white space, in upper case."""
+    return F.upper(F.regexp_replace(station, r"[\s\p{Z}]+", ""))
 
 
 def survey_station_counts(tidy: DataFrame) -> DataFrame:
     rows = tidy.filter(F.col("aphiaid").isNotNull())
-    station_key = F.upper(F.regexp_replace("station", r"[\s\p{Z}]+", ""))
-    dotted = F.regexp_replace("count", ",", ".")
-    value = F.when(dotted.rlike(PLAIN_DECIMAL), dotted.try_cast("double"))
+    value = decimal_number(F.col("count"))
     rows = rows.select(
-        station_key.alias("station_key"),
+        station_key(F.col("station")).alias("station_key"),
         iso_prefix_date(F.col("sampling_date")).alias("sampling_date"),
         "aphiaid",
         F.col("count"),
@@ -182,7 +206,7 @@ def survey_taxon_resolution(tidy: DataFrame, register: DataFrame) -> DataFrame:
         F.count("*").alias("n_entries")
     )
     a = F.col("aphiaid")
-    kind = F.when(a.rlike("^[0-9]+$"), "id").when(a == "other", "other").otherwise("invalid")
+    kind = F.when(a.rlike(REGISTER_ID), "id").when(a == "other", "other").otherwise("invalid")
     ids = ids.withColumn("kind", kind).withColumn(
         "taxon_id", F.when(F.col("kind") == "id", a.try_cast("bigint"))
     )

@@ -162,6 +162,44 @@ def name_resolution(names: DataFrame, register: DataFrame, column: str = "origin
     return keys.select("original_name", "match_key").join(resolved, "match_key", "left")
 
 
+UPPER_RANKS = ["phylum", "class_name", "order_name", "family"]
+
+
+def accepted_records(register: DataFrame) -> DataFrame:
+    """Every register row (taxon_id, scientific_name, accepted_taxon_id) with its
+    accepted record, found by one link, as struct ``accepted`` (null if none)."""
+    accepted = register.select(
+        F.col("taxon_id").alias("acc_id"),
+        F.struct("taxon_id", "scientific_name", "taxonomic_status", *UPPER_RANKS).alias("accepted"),
+    )
+    rows = register.select("taxon_id", "scientific_name", "accepted_taxon_id")
+    return rows.join(accepted, F.col("accepted_taxon_id") == F.col("acc_id"), "left").drop("acc_id")
+
+
+def register_hierarchy_gaps(register: DataFrame) -> DataFrame:
+    """Register rows whose accepted record lacks upper ranks, or is missing itself.
+
+    ``missing_ranks`` lists them from phylum down; without an accepted record all
+    of them are missing.
+    """
+    missing = F.array_compact(
+        F.array(*[F.when(F.col(f"accepted.{rank}").isNull(), F.lit(rank)) for rank in UPPER_RANKS])
+    )
+    return (
+        accepted_records(register)
+        .withColumn("missing_ranks", missing)
+        .filter(F.size("missing_ranks") > 0)
+        .select(
+            "taxon_id",
+            "scientific_name",
+            "accepted_taxon_id",
+            F.col("accepted.taxonomic_status").alias("accepted_status"),
+            "missing_ranks",
+            F.array_contains("missing_ranks", "family").alias("family_missing"),
+        )
+    )
+
+
 def register_duplicate_names(register: DataFrame) -> DataFrame:
     """Register names carried by two or more taxon ids."""
     return (

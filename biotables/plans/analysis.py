@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from biotables.operators import analysis as A
 from biotables.operators import cells as C
 from biotables.operators.manifest import BY_DATE, BY_SAMPLE
-from biotables.plans.publication import tidy_observations
-from biotables.session import Tables, reliable_checkpoint
+from biotables.plans.observation_store import stored_observations
+from biotables.session import Tables
 
 
 def resolved_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resolved observations, materialised once in the shared checkpoint folder.
-
-    Every analysis reads this table several times (events, taxa, densities);
-    materialising it keeps the cell melt and the register match from being
-    recomputed for each branch, and cuts the lineage behind it.
-    """
-    t = Tables(spark, base_dir)
-    obs = A.resolved_observations(tidy_observations(spark, base_dir), t.workbooks, t.taxon_register)
-    return reliable_checkpoint(obs)
+    """Dated observations with a density of the date-keyed workbooks, from the stored table."""
+    return (
+        stored_observations(spark, base_dir, BY_DATE)
+        .filter("density IS NOT NULL AND date IS NOT NULL")
+        .select(
+            "workbook",
+            F.col("event_id").alias("eventID"),
+            F.col("date").alias("eventDate"),
+            F.col("taxa").alias("scientificName"),
+            F.col("density").alias("individualCount"),
+            F.col("stage").alias("lifeStage"),
+            "station_code",
+            F.col("accepted_name").alias("accepted"),
+            "family",
+            F.year("date").alias("year"),
+        )
+    )
 
 
 def station_year_richness(spark, base_dir):
@@ -48,6 +56,10 @@ def abundance_trend(spark, base_dir):
     return A.abundance_trend(resolved_observations(spark, base_dir))
 
 
+def seasonal_timing(spark, base_dir):
+    return A.seasonal_timing(resolved_observations(spark, base_dir))
+
+
 def first_last_seen(spark, base_dir):
     return A.first_last_seen(resolved_observations(spark, base_dir))
 
@@ -65,7 +77,7 @@ def community_turnover(spark, base_dir):
 
 
 def stage_structure(spark, base_dir):
-    return A.stage_structure(tidy_observations(spark, base_dir), Tables(spark, base_dir).workbooks)
+    return A.stage_structure(resolved_observations(spark, base_dir))
 
 
 def family_abundance_rollup(spark, base_dir):
@@ -73,7 +85,7 @@ def family_abundance_rollup(spark, base_dir):
 
 
 def sampling_gaps(spark, base_dir, max_gap: int = 45):
-    return A.sampling_gaps(tidy_observations(spark, base_dir), Tables(spark, base_dir).workbooks, max_gap)
+    return A.sampling_gaps(stored_observations(spark, base_dir, BY_DATE), max_gap)
 
 
 def taxon_cooccurrence(spark, base_dir, min_events: int = 1):

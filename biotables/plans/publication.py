@@ -69,14 +69,7 @@ def run_summary(
     spark: SparkSession, base_dir: str, processing_time=DEFAULT_PROCESSING_TIME
 ) -> DataFrame:
     t = Tables(spark, base_dir)
-    numbered = numbered_occurrences(spark, base_dir)
-    return D.run_summary(
-        D.event_table(tidy_observations(spark, base_dir), t.workbooks, t.stations),
-        D.occurrence_table(numbered),
-        D.emof_table(numbered),
-        t.workbooks,
-        processing_time,
-    )
+    return D.run_summary(tidy_observations(spark, base_dir), t.workbooks, processing_time)
 
 
 def dataset_metadata(
@@ -91,6 +84,4 @@ def dataset_metadata(
 
 
 def publication_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    events = event_table(spark, base_dir)
-    return D.publication_check(events, occurrence_table(spark, base_dir), t.workbooks)
+    return D.publication_check(event_table(spark, base_dir), Tables(spark, base_dir).workbooks)

@@ -15,7 +15,7 @@ from biotables.operators.manifest import BY_DATE, BY_SAMPLE
 from biotables.plans.publication import (
     emof_table,
     event_table,
-    numbered_occurrences,
+    tidy_observations,
 )
 from biotables.session import Tables, reliable_checkpoint, scratch_path
 
@@ -97,11 +97,11 @@ def suggest_vocabulary_terms(spark, base_dir):
 def validate_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per date-keyed workbook: taxonomy, vocabulary and required-field checks."""
     t = Tables(spark, base_dir)
-    numbered = reliable_checkpoint(numbered_occurrences(spark, base_dir))
-    occurrences = D.occurrence_table(numbered)
-    emof = D.emof_table(numbered)
-    events = event_table(spark, base_dir)
-    names = occurrences.select("workbook", "scientificName").filter(
+    observations = reliable_checkpoint(tidy_observations(spark, base_dir))
+    # Facts are only counted, so their occurrences need no number.
+    emof = D.emof_table(observations.withColumn("occurrenceID", F.lit(None).cast("string")))
+    events = D.event_table(observations, t.workbooks, t.stations)
+    names = observations.select("workbook", "scientificName").filter(
         F.col("scientificName").isNotNull()
     ).distinct()
     resolution = T.name_resolution(
@@ -125,7 +125,7 @@ def validate_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
             ),
         )
     )
-    check = D.publication_check(events, occurrences, t.workbooks)
+    check = D.publication_check(events, t.workbooks)
     zero = F.lit(0).cast("bigint")
     return (
         check.join(taxa, "workbook", "left")

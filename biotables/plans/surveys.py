@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biotables.operators import flat_surveys as L
+from biotables.operators import survey_taxa as X
 from biotables.operators import surveys as S
+from biotables.operators.analysis import present
+from biotables.plans.analysis import resolved_observations
 from biotables.session import Tables, reliable_checkpoint, scratch_path, ship_package
 from biotables.sinks import versioned
+from biotables.sinks.csv import write_csv_folder
 from biotables.sources import survey_pages as P
 
 
@@ -72,6 +77,42 @@ def survey_taxon_resolution(spark, base_dir):
     return S.survey_taxon_resolution(survey_tidy(spark, base_dir), t.taxon_register)
 
 
+def flat_survey_tidy(spark, base_dir):
+    return L.flat_survey_tidy(Tables(spark, base_dir).flat_surveys)
+
+
+def survey_form_schema(spark, base_dir):
+    return L.survey_form_schema(Tables(spark, base_dir).flat_surveys)
+
+
+def taxon_environment(spark, base_dir):
+    return X.taxon_environment(survey_tidy(spark, base_dir), Tables(spark, base_dir).taxon_register)
+
+
+def survey_workbook_reconciliation(spark, base_dir):
+    return X.survey_workbook_reconciliation(
+        present(resolved_observations(spark, base_dir)),
+        survey_station_counts(spark, base_dir),
+        Tables(spark, base_dir).taxon_register,
+    )
+
+
+def survey_darwin_core(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the current submissions as Darwin Core tables; return the occurrences.
+
+    The CSV folders ``event`` (all submissions, also those without taxon entries),
+    ``occurrence`` and ``emof`` (measured header values as facts of the event, counts
+    and stages as facts of the occurrence) replace those of an earlier run.
+    """
+    out_dir = out_dir or scratch_path(spark, "survey-darwin-core")
+    rows = reliable_checkpoint(X.survey_event_rows(current_records(spark, base_dir)))
+    occurrences = reliable_checkpoint(X.survey_occurrences(rows, Tables(spark, base_dir).taxon_register))
+    write_csv_folder(X.survey_events(rows), f"{out_dir}/event")
+    write_csv_folder(occurrences, f"{out_dir}/occurrence")
+    write_csv_folder(X.survey_facts(rows), f"{out_dir}/emof")
+    return occurrences
+
+
 def survey_page_health(spark, base_dir):
     return S.survey_page_health(P.page_status(parsed_pages(spark, base_dir)))
 

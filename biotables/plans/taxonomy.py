@@ -42,6 +42,10 @@ def register_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.register_duplicate_names(Tables(spark, base_dir).taxon_register)
 
 
+def register_hierarchy_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.register_hierarchy_gaps(Tables(spark, base_dir).taxon_register)
+
+
 def match_key_subgenus(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return T.match_key_subgenus(t.sheet_cells, t.workbooks)

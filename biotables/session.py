@@ -15,6 +15,8 @@ TABLE_NAMES = (
     "taxon_register",
     "term_vocabulary",
     "survey_pages",
+    "workbook_files",
+    "flat_surveys",
 )
 
 

@@ -30,6 +30,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and time of change of every file under ``path``, in order."""
+    fs, p = _fs(spark, path)
+    found, it = [], fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (descriptors, markers), replacing it."""
     fs, p = _fs(spark, path)

@@ -9,6 +9,7 @@ values in the form keep a list even when they occur once.
 from __future__ import annotations
 
 import json
+import re
 import xml.etree.ElementTree as ET
 
 # Form fields whose values are lists even with a single element.
@@ -47,6 +48,6 @@ def page_records(body: str | None) -> tuple[bool, int | None, list[str]]:
     if results is None:
         return False, None, []
     count = root.findtext("count")
-    total = int(count) if count is not None and count.strip().lstrip("-").isdigit() else None
+    total = int(count) if count and re.fullmatch(r"\s*-?[0-9]{1,18}\s*", count) else None
     records = [json.dumps(_value(item), ensure_ascii=False) for item in results.findall("item")]
     return True, total, records
