@@ -36,7 +36,9 @@ def sample_id_conflicts(
     """Problems in sample-id sheets that change how counts become events.
 
     Issues: date_unparsed, date_repeated, id_repeated, id_without_column and
-    column_without_id; n counts the rows or columns concerned.
+    column_without_id; n counts the rows or columns concerned.  An unknown date
+    names no column, so its row counts as without column, and a column headed by
+    no date as without id.
     """
     ids = clean_sample_ids(sample_ids, keep_base=True)
     out_cols = ["ids_workbook", "issue", "detail", "n"]

@@ -81,7 +81,7 @@ def test_events_emof_and_summary(spark):
     ])
     units = {(r.measurementType, r.measurementUnit, r.measurementRemarks) for r in emof.collect()}
     assert ("lifeStage", "categorical", "Development stage classification") in units
-    summary = D.run_summary(events, occ, emof, workbooks, dt.datetime(2025, 1, 1)).first()
+    summary = D.run_summary(obs, workbooks, dt.datetime(2025, 1, 1)).first()
     assert (summary.total_events, summary.total_occurrences, summary.total_measurements) == (3, 6, 8)
     assert (summary.unique_taxa, str(summary.date_min), str(summary.date_max)) == (2, "1984-01-26", "1984-02-23")
 
