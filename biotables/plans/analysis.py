@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from biotables.operators import analysis as A
 from biotables.operators import cells as C
+from biotables.operators import community, comparison
 from biotables.operators.manifest import BY_DATE, BY_SAMPLE
-from biotables.plans.observation_store import stored_observations
+from biotables.plans.observation_store import harmonized_observations, stored_observations
 from biotables.session import Tables
 
 
@@ -60,6 +61,22 @@ def seasonal_timing(spark, base_dir):
     return A.seasonal_timing(resolved_observations(spark, base_dir))
 
 
+def rarefied_richness(spark, base_dir):
+    return community.rarefied_richness(resolved_observations(spark, base_dir))
+
+
+def community_shift(spark, base_dir, min_years: int = 3):
+    return community.community_shift(resolved_observations(spark, base_dir), min_years)
+
+
+def community_ordination(spark, base_dir, k: int = 2):
+    return community.community_ordination(resolved_observations(spark, base_dir), k)
+
+
+def workbook_overlaps(spark, base_dir):
+    return comparison.workbook_overlaps(harmonized_observations(spark, base_dir))
+
+
 def first_last_seen(spark, base_dir):
     return A.first_last_seen(resolved_observations(spark, base_dir))
 

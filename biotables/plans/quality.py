@@ -11,7 +11,7 @@ from biotables.operators import quality as Q
 from biotables.operators import samples as S
 from biotables.operators import taxonomy as T
 from biotables.operators import vocabulary as V
-from biotables.operators.manifest import BY_DATE, BY_SAMPLE
+from biotables.operators.manifest import BY_DATE, BY_SAMPLE, COUNT_LAYOUTS, count_files
 from biotables.plans.publication import (
     emof_table,
     event_table,
@@ -142,3 +142,54 @@ def validate_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
             "missing_dates",
         )
     )
+
+
+def curation_worklist(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Everything to mend in each count workbook and its sample ids, as one table.
+
+    Written to ``out``, where it replaces the earlier list; returned as written.
+    """
+    t = Tables(spark, base_dir)
+    out = out or scratch_path(spark, "curation-worklist")
+    files = count_files(t.workbooks, *COUNT_LAYOUTS)
+    ids_of = files.select("workbook", "ids_workbook")
+    rows = F.count("*").alias("n")
+
+    bad_cells = C.matrix_cell_validation(t.sheet_cells, t.workbooks).groupBy(
+        "workbook",
+        F.col("reason").alias("issue"),
+        F.when(F.col("reason") == "header_not_a_date", F.col("header")).otherwise(F.col("cell")).alias("detail"),
+    ).agg(rows)
+    repeated = (
+        C.duplicate_matrix_rows(t.sheet_cells, t.workbooks).filter("conflicting")
+        .groupBy("workbook", F.lit("conflicting_rows").alias("issue"), F.col("taxa").alias("detail"))
+        .agg(F.sum("n_rows").alias("n"))
+    )
+    unmatched = T.unmatched_names_report(t.sheet_cells, t.taxon_register).select("original_name")
+    used = (
+        t.sheet_cells.filter(F.col("header") == T.TAXA_HEADER)
+        .join(files.select("workbook"), "workbook", "left_semi")
+        .select("workbook", "sheet_row", F.col("cell").alias("detail"))
+        .distinct()
+    )
+    names = used.join(unmatched, used.detail.eqNullSafe(unmatched.original_name), "left_semi").groupBy(
+        "workbook", F.lit("unmatched_name").alias("issue"), "detail"
+    ).agg(rows)
+    conflicts = S.sample_id_conflicts(t.sample_ids, t.workbooks, t.sheet_cells).join(ids_of, "ids_workbook").select(
+        "workbook", "issue", "detail", "n"
+    )
+    facts = D.emof_table(tidy_observations(spark, base_dir).withColumn("occurrenceID", F.lit(None).cast("string")))
+    unmapped = (
+        V.map_vocabulary(facts, t.term_vocabulary)
+        .filter(F.col("measurementType").isin(*V.VALUE_KIND) & F.col("value_term").isNull())
+        .groupBy("workbook", F.concat(F.lit("unmapped_"), "measurementType").alias("issue"), F.col("measurementValue").alias("detail"))
+        .agg(rows)
+    )
+    no_ids = ids_of.join(t.sample_ids.select("ids_workbook").distinct(), "ids_workbook", "left_anti").select(
+        "workbook", F.lit("ids_missing").alias("issue"), F.col("ids_workbook").alias("detail"), F.lit(1).cast("bigint").alias("n")
+    )
+    found = bad_cells
+    for part in (repeated, names, conflicts, unmapped, no_ids):
+        found = found.unionByName(part)
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.schema(found.schema).parquet(out)

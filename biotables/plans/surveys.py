@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biotables.operators import comparison
 from biotables.operators import flat_surveys as L
 from biotables.operators import survey_taxa as X
 from biotables.operators import surveys as S
 from biotables.operators.analysis import present
 from biotables.plans.analysis import resolved_observations
+from biotables.plans.publication import event_table
 from biotables.session import Tables, reliable_checkpoint, scratch_path, ship_package
 from biotables.sinks import versioned
 from biotables.sinks.csv import write_csv_folder
@@ -89,6 +91,18 @@ def taxon_environment(spark, base_dir):
     return X.taxon_environment(survey_tidy(spark, base_dir), Tables(spark, base_dir).taxon_register)
 
 
+def survey_densities(spark, base_dir):
+    pages = comparison.survey_densities(survey_tidy(spark, base_dir), "pages")
+    return pages.unionByName(comparison.survey_densities(flat_survey_tidy(spark, base_dir), "flat"))
+
+
+def event_environment(spark, base_dir, max_days: int = 7):
+    submissions = survey_tidy(spark, base_dir).unionByName(flat_survey_tidy(spark, base_dir))
+    return comparison.event_environment(
+        event_table(spark, base_dir), Tables(spark, base_dir).workbooks, submissions, max_days
+    )
+
+
 def survey_workbook_reconciliation(spark, base_dir):
     return X.survey_workbook_reconciliation(
         present(resolved_observations(spark, base_dir)),
