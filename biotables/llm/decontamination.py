@@ -148,8 +148,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs`` without those that hold a benchmark passage.
 
-    Rows without an id cannot be named in a finding and stay.
+    Rows without an id are judged by their text like all others.
     """
-    found = written(matches(docs, benchmark).select("doc_id", "text_hash").distinct(), "contaminated")
-    rows = packed_rows(docs).select("row", "doc_id", F.xxhash64("text").alias("text_hash"))
-    return rows.join(small_side(found), ["doc_id", "text_hash"], "left_anti").select("row.*")
+    # Texts are told apart by their hash, so rows without an id can share one.
+    named = F.coalesce("doc_id", F.lit(0)).alias("doc_id")
+    rows = packed_rows(docs).select("row", named, "text")
+    found = written(matches(rows, benchmark).select("doc_id", "text_hash").distinct(), "contaminated")
+    hashed = rows.select("row", "doc_id", F.xxhash64("text").alias("text_hash"))
+    return hashed.join(small_side(found), ["doc_id", "text_hash"], "left_anti").select("row.*")

@@ -205,12 +205,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     """Rows of ``docs`` without near duplicates: of each group the smallest id stays.
 
     One row of each group stays, also where groups share an id because different
-    texts have it.  Rows without an id cannot stand for a group and pass unchanged.
+    texts have it.  Rows without an id come last, so they stay only where no row of
+    their group has one.
     """
-    source = id_and_text(docs).filter("doc_id IS NOT NULL")
+    named = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id")
+    source = id_and_text(docs)
     prints = written(
         source.select(
-            "doc_id",
+            named,
             F.xxhash64("text").alias("text_hash"),
             fingerprint_column(source["text"], shingle).alias("fingerprint"),
         ),
@@ -223,6 +225,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
         .agg(F.min("text_hash").alias("text_hash"))
         .select("doc_id", "text_hash")
     )
-    rows = packed_rows(docs).select("row", "doc_id", F.xxhash64("text").alias("text_hash"))
-    unique = rows.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return unique.select("row.*").unionByName(rows.filter("doc_id IS NULL").select("row.*"))
+    rows = packed_rows(docs).select("row", named, F.xxhash64("text").alias("text_hash"))
+    return rows.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -29,7 +29,9 @@ def count_tokens(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
     """Replace the text of signed changes by its number of tokens.
 
     ``changes`` has source, lang, tokenizer, sign and text; ``tokenizers`` maps
-    each tokenizer version to the path of its file.  Null texts have no tokens.
+    each tokenizer version to the path of its file.  Null texts have no tokens, and
+    neither have changes whose version is null or has no file: only their documents
+    are counted, until a later change recounts them.
     """
     ship_package(changes.sparkSession)
     definitions = {name: read_definition(path) for name, path in tokenizers.items()}
@@ -38,7 +40,7 @@ def count_tokens(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
         for batch in batches:
             versions, texts = batch["tokenizer"].to_pylist(), batch["text"]
             counts = [0] * len(texts)
-            for version in set(versions):
+            for version in set(versions) & definitions.keys():
                 ids_of = encoder(definitions[version])
                 for i, v in enumerate(versions):
                     if v == version:

@@ -62,7 +62,7 @@ def test_clean_text_that_shares_an_id_stays(spark):
 
 def test_contaminated_rows_go(spark):
     benchmark = spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string")
-    rows = [(1, ITEMS[2], None, None, None), (2, words(1, 50), None, None, None), (2, words(1, 50), None, None, None), (None, "x", None, None, None)]
+    rows = [(1, ITEMS[2], None, None, None), (2, words(1, 50), None, None, None), (2, words(1, 50), None, None, None), (None, "x", None, None, None), (None, f"see {ITEMS[2]}", None, None, None)]
     docs = documents(spark, rows).selectExpr("*", "'a' AS words", "1 AS item_id")
     kept = D.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

@@ -36,6 +36,13 @@ def test_totals_follow_changes(spark, out_dir):
     assert got == {k: v for k, v in want.items() if v}
 
 
+def test_unknown_versions_have_documents_but_no_tokens(spark, out_dir):
+    rows = [("s", "en", None, 1, "one two"), ("s", "en", "old", 1, "one"), (None, None, "a", None, "one"), ("s", "en", "a", 1, "one")]
+    C.commit(C.count_tokens(spark.createDataFrame(rows, CHANGES), {"a": tokenizer_path("byte_bpe_50k.json")}), out_dir + "/counts", "1")
+    got = {(r.source, r.tokenizer): (r.documents, r.tokens) for r in C.totals(spark, out_dir + "/counts").collect()}
+    assert got == {("s", None): (1, 0), ("s", "old"): (1, 0), ("s", "a"): (1, 1)}
+
+
 def test_batch_names_are_checked(spark, out_dir):
     with pytest.raises(ValueError):
         C.commit(spark.createDataFrame([], CHANGES), out_dir, "../x")
