@@ -35,7 +35,7 @@ from biotables.session import ship_package
 LENGTH = 400
 CHUNK = 1 << 17  # windows looked at together
 CELL = 1 << 12  # windows in a cell at most
-SORTED_BYTES = 1 << 20  # text sorted in one task at a time
+SORTED_BYTES = 1 << 19  # text sorted in one task at a time
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
