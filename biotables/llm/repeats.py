@@ -275,10 +275,18 @@ def repeated_stretches(docs: DataFrame, words: int, length: int) -> DataFrame:
 
     found = written(named_texts(docs).mapInArrow(find, STRETCHES), "short-stretches")
     repeated = written(found.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-stretches")
+    # Hashes meet in blocks of about a hundred, so a common passage is one row for
+    # each text that holds it, not one for each of its words.
+    block = F.pmod("hash", F.lit(repeated.count() // 100 + 1)).alias("block")
+    wanted = written(repeated.groupBy(block).agg(F.collect_list("hash").alias("hashes")), "stretch-blocks")
+    held = found.groupBy("id", "text_hash", block).agg(F.collect_list(F.struct("start", "stop", "hash")).alias("stretches"))
+    again = F.filter("stretches", lambda s: F.array_contains("hashes", s["hash"]))
     return (
-        found.join(small_side(repeated), "hash", "left_semi")
+        held.join(small_side(wanted, 10_000), "block")
+        .select("id", "text_hash", F.transform(again, lambda s: F.struct(s["start"], s["stop"])).alias("spans"))
+        .filter(F.size("spans") > 0)
         .groupBy("id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
     )
 
 
