@@ -245,7 +245,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-STRETCHES = "id long, text_hash long, start long, stop long, hash long"
+STRETCHES = "id long, text_hash long, starts array<long>, stops array<long>, hashes array<long>"
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -260,30 +260,43 @@ def short_stretches(text: bytes, words: int, length: int) -> tuple[np.ndarray, n
 
 def repeated_stretches(docs: DataFrame, words: int, length: int) -> DataFrame:
     """(id, text_hash, spans): byte ranges of ``words`` words, under ``length`` bytes
-    together, that occur elsewhere."""
+    together, that occur elsewhere.
+
+    Stretches stay together in one row for each text, and are counted in every task
+    before they are shuffled, so a passage that all texts share costs little.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in STRETCHES.split(", ")]
         for batch in batches:
+            rows = []
             for i, h, value in zip(batch["id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
                 text = value.as_py()
-                starts, stops = short_stretches(text, words, length)
-                if len(starts):
-                    hashes = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-                    columns = [np.full(len(starts), i), np.full(len(starts), h), starts, stops, np.array(hashes, np.uint64).view(np.int64)]
-                    yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
+                starts, stops = (places.tolist() for places in short_stretches(text, words, length))
+                if starts:
+                    hashes = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts, stops)], np.uint64)
+                    rows.append((i, h, starts, stops, hashes.view(np.int64)))
+            columns = zip(*rows) if rows else [[]] * 5
+            types = (pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "text_hash", "starts", "stops", "hashes"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, counts = np.unique(batch["hashes"].flatten().to_numpy(zero_copy_only=False), return_counts=True)
+            yield pa.record_batch([pa.array(hashes, pa.int64()), pa.array(counts, pa.int64())], names=["hash", "n"])
 
     found = written(named_texts(docs).mapInArrow(find, STRETCHES), "short-stretches")
-    repeated = written(found.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-stretches")
-    # Hashes meet in blocks of about a hundred, so a common passage is one row for
-    # each text that holds it, not one for each of its words.
-    block = F.pmod("hash", F.lit(repeated.count() // 100 + 1)).alias("block")
-    wanted = written(repeated.groupBy(block).agg(F.collect_list("hash").alias("hashes")), "stretch-blocks")
-    held = found.groupBy("id", "text_hash", block).agg(F.collect_list(F.struct("start", "stop", "hash")).alias("stretches"))
-    again = F.filter("stretches", lambda s: F.array_contains("hashes", s["hash"]))
+    counts = found.select("hashes").mapInArrow(tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    repeated = written(counts.filter("n > 1").select("hash"), "repeated-stretches")
+    # Hashes meet in blocks of about a hundred: a row for each text and block.
+    blocks = F.lit(repeated.count() // 100 + 1)
+    wanted = written(
+        repeated.groupBy(F.pmod("hash", blocks).alias("block")).agg(F.collect_list("hash").alias("wanted")), "stretch-blocks"
+    )
+    held = found.select("*", F.explode(F.array_distinct(F.transform("hashes", lambda h: F.pmod(h, blocks)))).alias("block"))
+    spans = F.filter(F.arrays_zip("starts", "stops", "hashes"), lambda s: F.array_contains("wanted", s["hashes"]))
     return (
         held.join(small_side(wanted, 10_000), "block")
-        .select("id", "text_hash", F.transform(again, lambda s: F.struct(s["start"], s["stop"])).alias("spans"))
+        .select("id", "text_hash", F.transform(spans, lambda s: F.struct(s["starts"].alias("start"), s["stops"].alias("stop"))).alias("spans"))
         .filter(F.size("spans") > 0)
         .groupBy("id", "text_hash")
         .agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
