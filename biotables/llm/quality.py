@@ -1,19 +1,19 @@
 """Quality classifier by co-training on two views of a document.
 
 One view sees which words a text holds, the other its metadata and layout.
-Each is fitted on labelled documents; then, over some rounds, each view labels
-the unlabelled documents that it is sure of for the other one to learn from.
-The two scores are weighed against each other on labelled documents that
-neither was fitted on, and all documents are scored.
-
-Fitting uses bounded samples.  Only they reach the driver; counting, choosing
-words and scoring run in Spark.
+Each is first fitted on a bounded sample of labelled documents.  Then, over some
+rounds, both learn from all documents: each view labels the unlabelled ones that
+it is sure of for the other.  Tasks sum up the slopes of both losses, so a few
+hundred numbers reach the driver, however many documents there are.  The two
+scores are weighed against each other on labelled documents that neither view
+was fitted on, and all documents are scored.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from biotables.llm.common import doc_text, hash_sample, packed_rows, written
 from biotables.session import ship_package
 
-LABELLED = 15_000  # documents to fit on, at most
-UNLABELLED = 5_000  # documents to exchange labels on, at most
+LABELLED = 15_000  # documents to choose words and fit the first weights on, at most
 WORDS = 384  # words that the text view looks for
-ROUNDS = 3
+ROUNDS = 3  # of exchanged labels
+STEPS = 3  # towards the best weights in each round
+LENT = 0.2  # most weight of all lent labels of a class, against its given ones
 SURE = 0.97
 SURPRISE = 20.0  # chi-square that a word must reach; many thousands are tried
 
@@ -64,12 +65,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def with_constant(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, np.ones((len(x), 1))])
+
+
+def penalties(weights: int, ridge: float = 0.1) -> np.ndarray:
+    """Ridge penalty of each weight; the last one, of the constant, is nearly free."""
+    return np.append(np.full(weights - 1, ridge), 1e-3)
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression, the last one for the constant."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = with_constant(x)
     weights = np.zeros(x.shape[1])
-    penalty = np.full(len(weights), ridge)
-    penalty[-1] = 1e-3
+    penalty = penalties(len(weights), ridge)
     for _ in range(12):
         p = sigmoid(x @ weights)
         slope = x.T @ (p - y) + penalty * weights
@@ -122,19 +131,80 @@ def choose_words(sample: DataFrame, words: int) -> list[bytes]:
     return [bytes(r["word"]) for r in top]
 
 
+def word_matrix(words: pa.Array, n_words: int) -> np.ndarray:
+    """Documents x words, 1 where a document holds the word."""
+    x = np.zeros((len(words), n_words))
+    x[np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy())), words.flatten().to_numpy()] = 1
+    return x
+
+
+def slopes(features: DataFrame, model: Classifier, lenders: list[np.ndarray]) -> np.ndarray:
+    """Slopes of both views' losses, summed over all documents.
+
+    A document without a label takes the one that the other view, with the weights
+    ``lenders``, is sure of; if it is sure of none, the document is left out.
+    Indexed by view, then by label (bad, good), then by whether it was lent; the last
+    number in each row is that of documents.
+    """
+    views = [model.text, model.page]
+    size = max(map(len, views)) + 1
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 2, 2, size))
+        for batch in batches:
+            good = batch["good"].cast(pa.float64()).to_numpy(zero_copy_only=False)
+            page = batch["page"].flatten().to_numpy().reshape(len(good), -1)
+            xs = [with_constant(word_matrix(batch["words"], len(model.words))), with_constant((page - model.centre) / model.spread)]
+            sure_of = [sigmoid(x @ w) for x, w in zip(xs, lenders)]
+            given = ~np.isnan(good)
+            for view, (x, weights) in enumerate(zip(xs, views)):
+                other = sure_of[1 - view]
+                label = np.where(given, good, other > 0.5)
+                gap = sigmoid(x @ weights) - label
+                lent = ~given & (np.maximum(other, 1 - other) > SURE)
+                for kind in (0, 1):
+                    for source, rows in enumerate((given & (label == kind), lent & (label == kind))):
+                        sums[view, kind, source, : len(weights)] += gap[rows] @ x[rows]
+                        sums[view, kind, source, -1] += rows.sum()
+        yield pa.record_batch([pa.array(range(sums.size), pa.int32()), pa.array(sums.ravel())], names=["at", "value"])
+
+    total = features.mapInArrow(add, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(8 * size)
+    sums[total["at"].to_numpy()] = total["value"].to_numpy()
+    return sums.reshape(2, 2, 2, size)
+
+
+def exchange_labels(features: DataFrame, model: Classifier, samples: list[np.ndarray], rounds: int) -> Classifier:
+    """Let both views learn from all documents, and from each other.
+
+    Slopes come from all documents.  The curvature comes from the labelled
+    ``samples`` of both views; it is the most that a logistic loss can have, so no
+    step goes too far.  The lent labels of a class weigh at most ``LENT`` times as much
+    as its given ones, so they neither outvote those nor change the balance.
+    """
+    curves = [x.T @ x / (4 * len(x)) for x in map(with_constant, samples)]
+    for _ in range(rounds):
+        lenders = [model.text, model.page]
+        for _ in range(STEPS):
+            moved = []
+            for curve, weights, sums in zip(curves, (model.text, model.page), slopes(features, model, lenders)):
+                total = sum(given + min(1.0, LENT * given[-1] / max(lent[-1], 1.0)) * lent for given, lent in sums)
+                penalty = penalties(len(weights))
+                slope = total[: len(weights)] + penalty * weights
+                moved.append(weights - np.linalg.solve(curve * total[-1] + np.diag(penalty), slope))
+            model = replace(model, text=moved[0], page=moved[1])
+    return model
+
+
 def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Classifier:
     """Fit both views; a good document has quality 1 and is not toxic."""
     marks = labels.filter("quality IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min((F.col("quality") == 1).cast("int") * (F.col("toxic") == 0).cast("int")).alias("good"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["lang"].cast("string").alias("lang"), docs["source"].cast("string").alias("source"), doc_text(docs).alias("text"))
-    ids = docs.select(docs["doc_id"].cast("long").alias("doc_id")).filter("doc_id IS NOT NULL").join(marks, "doc_id", "left")
-    ids = written(ids.dropDuplicates(["doc_id"]), "labelled-ids")
-    known, unknown = (ids.filter(f"good IS {kind}") for kind in ("NOT NULL", "NULL"))
-    chosen = hash_sample(known, F.xxhash64("doc_id"), LABELLED, known.count()).unionByName(
-        hash_sample(unknown, F.xxhash64("doc_id"), UNLABELLED, unknown.count())
-    )
-    # At most LABELLED + UNLABELLED short rows.
+    known = written(rows.select("doc_id").join(marks, "doc_id").dropDuplicates(["doc_id"]), "labelled-ids")
+    chosen = hash_sample(known, F.xxhash64("doc_id"), LABELLED, known.count())
+    # At most LABELLED short rows.
     sample = written(rows.join(F.broadcast(written(chosen, "sample-ids")), "doc_id"), "quality-sample")
-    words = choose_words(sample.filter("good IS NOT NULL"), WORDS)
+    words = choose_words(sample, WORDS)
     model = Classifier({w: i for i, w in enumerate(words)})
 
     @F.arrow_udf("struct<words: array<int>, page: array<double>>")
@@ -145,33 +215,24 @@ def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Classifier:
         ]
         return pa.array(found, pa.struct([("words", pa.list_(pa.int32())), ("page", pa.list_(pa.float64()))]))
 
-    seen = sample.select("doc_id", "good", views("text", "lang", "source").alias("v")).orderBy("doc_id").collect()
-    labelled, pool = ([r for r in seen if (r.good is None) == unknown] for unknown in (False, True))
-    y = np.array([r.good for r in labelled], float)
-    if len(labelled) < 10 or y.min() == y.max():
+    to_weigh = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 3  # the views on
+    seen = sample.select("doc_id", "good", to_weigh.alias("held"), views("text", "lang", "source").alias("v")).select("doc_id", "good", "held", "v.*").orderBy("doc_id").toArrow().combine_chunks()
+    y, held = seen["good"].to_numpy().astype(float), seen["held"].to_numpy()
+    if min(np.count_nonzero(held), np.count_nonzero(~held)) < 3 or len(set(y[~held])) < 2:
         return model
-
-    def matrices(rows: list) -> tuple[np.ndarray, np.ndarray]:
-        text = np.zeros((len(rows), len(words)))
-        for x, r in zip(text, rows):
-            x[r.v.words] = 1
-        return text, np.array([r.v.page for r in rows]).reshape(len(rows), -1)
-
-    (text, page), (pool_text, pool_page) = matrices(labelled), matrices(pool)
+    text = word_matrix(seen["words"].combine_chunks(), len(words))
+    page = np.stack(seen["page"].to_numpy())
     model.centre, model.spread = page.mean(axis=0), page.std(axis=0) + 1e-3
     page = (page - model.centre) / model.spread
-    pool_page = (pool_page - model.centre) / model.spread if len(pool) else np.zeros((0, page.shape[1]))
-    held = np.arange(len(y)) % 4 == 3  # to weigh the views on
-    lent: list[dict[int, float]] = [{}, {}]  # labels that each view got from the other
-    for _ in range(rounds):
-        fitted = []
-        for x, more, got in ((text, pool_text, lent[0]), (page, pool_page, lent[1])):
-            at = list(got)
-            fitted.append(fit_logistic(np.vstack([x[~held], more[at]]), np.concatenate([y[~held], list(got.values())])))
-        model.text, model.page = fitted
-        for x, weights, other in ((pool_text, model.text, lent[1]), (pool_page, model.page, lent[0])):
-            p = sigmoid(x @ weights[:-1] + weights[-1])
-            other.update({int(i): float(p[i] > 0.5) for i in np.flatnonzero(np.maximum(p, 1 - p) > SURE)})
+    model.text, model.page = (fit_logistic(x[~held], y[~held]) for x in (text, page))
+    features = (
+        rows.select("doc_id", views("text", "lang", "source").alias("v"))
+        .select("doc_id", "v.*")
+        .join(marks, "doc_id", "left")
+        .filter(F.col("good").isNull() | ~to_weigh)
+        .select("good", "words", "page")
+    )
+    model = exchange_labels(written(features, "quality-features"), model, [text[~held], page[~held]], rounds)
     model.blend = np.array([0.0, 0.0, 1.0, 0.0])
     model.blend = fit_logistic(model.scores(text[held], page[held])[:, :3], y[held], ridge=0.1)
     return model
