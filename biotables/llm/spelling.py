@@ -56,13 +56,18 @@ def _signatures(distance: int, shorter_length: Column) -> list[Column]:
     ]
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, other, other_n): each pair of words one edit apart, both ways round.
+def letter_vectors(words: DataFrame) -> DataFrame:
+    """(word, n, parts) for distinct (word, n): the hashed parts of each letter vector."""
+    return words.select("word", "n", _part_hashes(F.col("word")).alias("parts"))
 
-    ``words`` holds distinct (word, n).
+
+def near_pairs(parted: DataFrame) -> DataFrame:
+    """(word, n, other, other_n): words one edit apart, once for each signature they share.
+
+    The sides hold many signatures for each word, so they are far larger than the
+    table they come from and are always joined by a shuffle, never broadcast.
     """
     length = F.length("word")
-    parted = written(words.select("word", "n", _part_hashes(F.col("word")).alias("parts")), "letter-vectors")
     equal_length = _signatures(2, length)
     shorter = parted.select("word", "n", F.explode(F.array(*equal_length, *_signatures(1, length))).alias("signature"))
     longer = parted.select(
@@ -72,10 +77,18 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     one_edit = F.levenshtein("word", "other", 1) == 1
     once = (F.length("word") < F.length("other")) | (F.col("word") < F.col("other"))
-    pairs = shorter.join(longer, (shorter["signature"] == longer["signature"]) & once & one_edit).select(
-        "word", "n", "other", "other_n"
-    )
-    distinct = written(pairs.distinct(), "near-words")
+    return shorter.join(
+        longer.hint("merge"), (shorter["signature"] == longer["signature"]) & once & one_edit
+    ).select("word", "n", "other", "other_n")
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """(word, n, other, other_n): each pair of words one edit apart, both ways round.
+
+    ``words`` holds distinct (word, n).
+    """
+    parted = written(letter_vectors(words), "letter-vectors")
+    distinct = written(near_pairs(parted).distinct(), "near-words")
     return distinct.unionByName(distinct.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
 
 
@@ -87,7 +100,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     reached = written(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = written(reached.join(onward, "root", "left"), "spelling-roots")
+        moved = written(reached.join(onward.hint("merge"), "root", "left"), "spelling-roots")
         if moved.filter("next IS NOT NULL").isEmpty():
             return reached
         reached = moved.select("word", F.coalesce("next", "root").alias("root"))
@@ -107,7 +120,7 @@ def spelling_variants(docs: DataFrame, min_chars: int = 6, min_count: int = 5, l
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.rank") >= lead * F.col("n")
     formed = written(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word",
             F.when(usual, F.col("best.other")).alias("form"),
             "n",
@@ -117,6 +130,6 @@ def spelling_variants(docs: DataFrame, min_chars: int = 6, min_count: int = 5, l
         "word-forms",
     )
     roots = last_forms(formed.filter("form IS NOT NULL"))
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from biotables.llm.spelling import spelling_variants
+from biotables.llm.spelling import letter_vectors, near_pairs, spelling_variants
 from tests.llm.texts import ODD_TEXTS, documents
 
 
@@ -58,3 +58,11 @@ def test_forms_are_followed_to_the_last(spark):
 
 def test_no_rows_and_no_words(spark):
     assert check(spark, []) == {} and check(spark, [None, "", "12 34"]) == {}
+
+
+def test_signatures_are_never_broadcast(spark):
+    # A small table of words becomes a large one of signatures.
+    words = spark.createDataFrame([("abcdef", 9), ("abcdeg", 7)], "word string, n long")
+    pairs = near_pairs(letter_vectors(words))
+    assert {tuple(r) for r in pairs.collect()} == {("abcdef", 9, "abcdeg", 7)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
