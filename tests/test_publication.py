@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from biotables.operators import cells as C
 from biotables.operators import darwin_core as D
 from biotables.operators import observations as O
 from biotables.operators.samples import clean_sample_ids
@@ -125,3 +126,14 @@ def test_clean_ids_suffix_repeats(spark):
     )
     got = [r.event_id for r in clean_sample_ids(ids).orderBy("id_row").collect()]
     assert got == ["mc_1", "mc_1_2", "mc2", "x318"]
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_of_a_row_are_gathered_before_the_shuffle(spark):
+    cells, workbooks, _, _ = tables(spark)
+    melted = C.melt_date_matrix(cells, workbooks)
+    assert melted.count() == 9
+    assert "partial_collect_list" in physical_plan(melted)
