@@ -137,3 +137,13 @@ def test_cells_of_a_row_are_gathered_before_the_shuffle(spark):
     melted = C.melt_date_matrix(cells, workbooks)
     assert melted.count() == 9
     assert "partial_collect_list" in physical_plan(melted)
+
+
+def test_rows_of_a_long_workbook_are_dealt_to_blocks(spark):
+    rows = [(f"Taxon {i % 700}", None, str(i % 700), "0") for i in range(1400)]
+    cells = spark.createDataFrame(date_matrix_cells(WB, ["30707", "30721"], rows), CELLS)
+    _, workbooks, ids, _ = tables(spark)
+    pos = O.observations_with_position(cells, workbooks, ids)
+    assert "partial_collect_list" in physical_plan(pos)
+    got = sorted((r.first_row, r.first_col, r.eventID, r.individualCount) for r in pos.collect())
+    assert got == [x for i in range(700) for x in ((i + 1, 11, "mc_2", float(i)), (i + 1, 12, "mc_10", 0.0))]
