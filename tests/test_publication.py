@@ -6,6 +6,7 @@ from biotables.operators import cells as C
 from biotables.operators import darwin_core as D
 from biotables.operators import observations as O
 from biotables.operators.samples import clean_sample_ids
+from biotables.operators.sequence import nested_row_number
 from tests.builders import (
     CELLS, LANDED, SAMPLE_IDS, STATIONS, WORKBOOKS, date_matrix_cells, station,
 )
@@ -147,3 +148,10 @@ def test_rows_of_a_long_workbook_are_dealt_to_blocks(spark):
     assert "partial_collect_list" in physical_plan(pos)
     got = sorted((r.first_row, r.first_col, r.eventID, r.individualCount) for r in pos.collect())
     assert got == [x for i in range(700) for x in ((i + 1, 11, "mc_2", float(i)), (i + 1, 12, "mc_10", 0.0))]
+
+
+def test_numbering_never_broadcasts_the_numbered_rows(spark):
+    rows = spark.range(10).selectExpr("id % 2 AS g", "id")
+    numbered = nested_row_number(rows, ["g"], [[F.col("id") > 5]], [F.col("id")])
+    assert sorted(tuple(r) for r in numbered.collect()) == [(i % 2, i, i // 2 + 1) for i in sorted(range(10), key=lambda i: (i % 2, i))]
+    assert "Broadcast" not in physical_plan(numbered)
