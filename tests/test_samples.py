@@ -80,3 +80,11 @@ def test_analyses_read_the_stored_table(spark, tmp_path):
     assert observation_store.store_path(spark, base) != kept  # changed sources give a new table
     saved = observation_store.harmonized_observations(spark, base, f"{tmp_path}/saved")
     assert saved.count() == len(rows) - 2
+
+
+def test_component_labels_are_never_broadcast(spark):
+    # Written labels are small files that hold many long node names.
+    ids = spark.createDataFrame([("a", 1, "30707", "MC 1", None, None), ("a", 2, "30707", "MC 2", None, None)], SAMPLE_IDS)
+    found = S.sample_id_components(ids)
+    assert {r.component for r in found.collect()} == {1}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
