@@ -149,3 +149,11 @@ def test_subgenus_keys(spark):
         (None, "Calanus (Sub) minor"): ("minor", "Calanus minor"),
         (None, None): (None, None),
     }
+
+
+def test_spelling_variants_of_names_are_never_broadcast(spark):
+    left = spark.createDataFrame([("abcd",)], "a string")
+    right = spark.createDataFrame([("abxd",), ("xyz",)], "b string")
+    pairs = within_distance(left, "a", right, "b", 1)
+    assert [tuple(r) for r in pairs.collect()] == [("abcd", "abxd", 1)]
+    assert "BroadcastHashJoin [__variant" not in pairs._jdf.queryExecution().executedPlan().toString()
