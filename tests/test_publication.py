@@ -155,3 +155,17 @@ def test_numbering_never_broadcasts_the_numbered_rows(spark):
     numbered = nested_row_number(rows, ["g"], [[F.col("id") > 5]], [F.col("id")])
     assert sorted(tuple(r) for r in numbered.collect()) == [(i % 2, i, i // 2 + 1) for i in sorted(range(10), key=lambda i: (i % 2, i))]
     assert "Broadcast" not in physical_plan(numbered)
+
+
+def test_cells_are_packed_before_anything_sorts_or_groups_them(spark):
+    cells, workbooks, ids, _ = tables(spark)
+    for rows in (C.melt_date_matrix(cells, workbooks), O.observations_with_position(cells, workbooks, ids)):
+        below = physical_plan(rows).split("MapInArrow")[1].split("Scan ")[0]
+        assert "Aggregate" not in below and "Sort" not in below
+
+
+def test_observations_do_not_depend_on_where_cells_landed(spark):
+    cells, workbooks, ids, _ = tables(spark)
+    pos = [O.observations_with_position(c, workbooks, ids) for c in (cells.coalesce(1), cells.unionAll(cells).repartition(9))]
+    first, again = [sorted(map(tuple, p.collect()), key=str) for p in pos]
+    assert first == again and len(first) == 6
