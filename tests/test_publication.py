@@ -169,3 +169,13 @@ def test_observations_do_not_depend_on_where_cells_landed(spark):
     pos = [O.observations_with_position(c, workbooks, ids) for c in (cells.coalesce(1), cells.unionAll(cells).repartition(9))]
     first, again = [sorted(map(tuple, p.collect()), key=str) for p in pos]
     assert first == again and len(first) == 6
+
+
+def test_repeated_rows_are_compared_without_moving_single_cells(spark):
+    rows = [("Oithona", "adult", "1", None), ("Oithona", "adult", "1", "2"), ("Acartia", None, "3", "4"), ("Acartia", None, "3", "4"), ("Eggs", None, "5", "6")]
+    cells = spark.createDataFrame(date_matrix_cells(WB, ["30707", "30721"], rows), CELLS)
+    _, workbooks, _, _ = tables(spark)
+    found = C.duplicate_matrix_rows(cells.unionAll(cells), workbooks)
+    assert "MapInArrow" in physical_plan(found)
+    got = sorted((r.taxa, r.stage, r.first_row, r.n_rows, r.conflicting) for r in found.collect())
+    assert got == [("Acartia", None, 3, 2, False), ("Oithona", "adult", 1, 2, True)]
