@@ -179,3 +179,11 @@ def test_repeated_rows_are_compared_without_moving_single_cells(spark):
     assert "MapInArrow" in physical_plan(found)
     got = sorted((r.taxa, r.stage, r.first_row, r.n_rows, r.conflicting) for r in found.collect())
     assert got == [("Acartia", None, 3, 2, False), ("Oithona", "adult", 1, 2, True)]
+
+
+def test_observations_without_addresses_shuffle_none(spark):
+    cells, workbooks, ids, _ = tables(spark)
+    plan = O.tidy_observations(cells, workbooks, ids)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first_row" not in plan and "first_col" not in plan
+    want = O.observations_with_position(cells, workbooks, ids).select(*O.OBSERVATION_COLUMNS)
+    assert sorted(map(str, O.tidy_observations(cells, workbooks, ids).collect())) == sorted(map(str, want.collect()))
