@@ -1,14 +1,18 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from biotables.operators import cells as C
 from biotables.operators import darwin_core as D
 from biotables.operators import observations as O
+from biotables.operators.manifest import BY_DATE
 from biotables.operators.samples import clean_sample_ids
 from biotables.operators.sequence import nested_row_number
+from biotables.plans.observation_store import stored_observations
+from biotables.session import checkpoint_dir
 from tests.builders import (
-    CELLS, LANDED, SAMPLE_IDS, STATIONS, WORKBOOKS, date_matrix_cells, station,
+    CELLS, LANDED, REGISTER, SAMPLE_IDS, STATIONS, VOCABULARY, WORKBOOKS, date_matrix_cells, station,
 )
 
 WB = "W1.xlsx"
@@ -187,3 +191,15 @@ def test_observations_without_addresses_shuffle_none(spark):
     assert "first_row" not in plan and "first_col" not in plan
     want = O.observations_with_position(cells, workbooks, ids).select(*O.OBSERVATION_COLUMNS)
     assert sorted(map(str, O.tidy_observations(cells, workbooks, ids).collect())) == sorted(map(str, want.collect()))
+
+
+def test_stored_observations_are_written_once(spark, tmp_path):
+    names = ("sheet_cells", "workbooks", "sample_ids", "stations", "taxon_register", "term_vocabulary")
+    empty = [spark.createDataFrame([], schema) for schema in (REGISTER, VOCABULARY)]
+    for name, table in zip(names, [*tables(spark), *empty]):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    shared = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(shared.glob("stored-*"))
+    assert stored_observations(spark, str(tmp_path), BY_DATE).count() == 6
+    written = [spark.read.parquet(str(path)).columns for path in set(shared.glob("stored-*")) - before]
+    assert written and not [columns for columns in written if "individualCount" in columns]
