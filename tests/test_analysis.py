@@ -1,6 +1,8 @@
 """Analyses on observations made up for the test."""
 
 import datetime as dt
+import math
+import re
 
 import pytest
 
@@ -37,3 +39,11 @@ def test_seasonal_timing(spark):
     got = {(r.accepted_name, r.year): tuple(r)[3:] for r in A.seasonal_timing(observed(spark, rows)).collect()}
     # March 2001 has two events, so A has a monthly density of 1 there and in June.
     assert got == {("A", 2001): (3, 3, 4.5, 3.75), ("B", 2001): (3, 3, 3.0, 3.0), ("A", 2002): (1, 3, 3.0, 3.75)}
+
+
+def test_totals_are_summed_before_they_are_shuffled(spark):
+    obs = observed(spark, [(dt.date(2001, 1, 5), "A", 1.0), (dt.date(2001, 1, 20), "A", 2.0), (dt.date(2002, 3, 5), "B", 4.0)])
+    for analysis in (A.annual_log_means,):
+        plan = analysis(obs)._jdf.queryExecution().executedPlan().toString()
+        shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+        assert shuffles and not [keys for keys in shuffles if "eventDate" in keys and "accepted" in keys]
