@@ -43,7 +43,7 @@ def test_seasonal_timing(spark):
 
 def test_totals_are_summed_before_they_are_shuffled(spark):
     obs = observed(spark, [(dt.date(2001, 1, 5), "A", 1.0), (dt.date(2001, 1, 20), "A", 2.0), (dt.date(2002, 3, 5), "B", 4.0)])
-    for analysis in (A.annual_log_means, A.abundance_forecast):
+    for analysis in (A.monthly_climatology, A.annual_log_means, A.abundance_forecast):
         plan = analysis(obs)._jdf.queryExecution().executedPlan().toString()
         shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
         assert shuffles and not [keys for keys in shuffles if "eventDate" in keys and "accepted" in keys]
