@@ -47,3 +47,15 @@ def test_totals_are_summed_before_they_are_shuffled(spark):
         plan = analysis(obs)._jdf.queryExecution().executedPlan().toString()
         shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
         assert shuffles and not [keys for keys in shuffles if "eventDate" in keys and "accepted" in keys]
+
+
+def test_diversity_of_an_event(spark):
+    obs = observed(spark, [(dt.date(2001, 1, 5), "A", 1.0), (dt.date(2001, 1, 5), "B", 3.0), (dt.date(2001, 1, 20), "A", 0.0)])
+    got = {str(r.eventDate): r for r in A.event_diversity(obs).collect()}
+    full, empty = got["2001-01-05"], got["2001-01-20"]
+    assert (full.total_density, full.richness, full.dominance) == (4.0, 2, 0.75)
+    assert math.isclose(full.shannon, -0.25 * math.log(0.25) - 0.75 * math.log(0.75))
+    assert (empty.total_density, empty.richness, empty.shannon, empty.dominance) == (0.0, 0, None, None)
+    # The densities of an event's taxa are shuffled once, not again for a join with their total.
+    plan = A.event_diversity(obs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", plan)) == 1
