@@ -157,3 +157,12 @@ def test_spelling_variants_of_names_are_never_broadcast(spark):
     pairs = within_distance(left, "a", right, "b", 1)
     assert [tuple(r) for r in pairs.collect()] == [("abcd", "abxd", 1)]
     assert "BroadcastHashJoin [__variant" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_names_are_unfolded_into_variants(spark):
+    found = T.match_taxa(keys(spark, ["Calanus helgolandicos"]), register(spark))
+    # Both register rows of the one name nearby are candidates.
+    assert sorted((r.candidate_rank, r.taxon_id, r.distance) for r in found.collect()) == [(1, 2, 1), (2, 3, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    unfolded = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert unfolded and not [line for line in unfolded if "taxonomic_status" in line or "taxon_id" in line]
