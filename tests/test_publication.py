@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -203,3 +204,16 @@ def test_stored_observations_are_written_once(spark, tmp_path):
     assert stored_observations(spark, str(tmp_path), BY_DATE).count() == 6
     written = [spark.read.parquet(str(path)).columns for path in set(shared.glob("stored-*")) - before]
     assert written and not [columns for columns in written if "individualCount" in columns]
+
+
+def test_values_are_shuffled_once_to_where_their_labels_meet(spark):
+    # Rows 1, 301 and 602 are alike, as are 2 and 603, of which one has no label cells at all.
+    rows = [("Oithona", None, "1", "2"), (None, None, "3", None), *[(f"Taxon {i}", None, "9", "9") for i in range(298)], ("Oithona", None, "1", "4")]
+    rows += [*[(f"Taxon {i}", "adult", "9", "9") for i in range(300)], ("Oithona", None, "5", "2"), (None, None, "3", "6")]
+    cells = [c for c in date_matrix_cells(WB, ["30707", "30721"], rows) if c[1] != 603 or c[2] > 10]
+    _, workbooks, ids, _ = tables(spark)
+    obs = O.tidy_observations(spark.createDataFrame(cells, CELLS).repartition(5), workbooks, ids)
+    assert not re.findall(r"hashpartitioning\([^)]*sheet_row", physical_plan(obs))
+    got = sorted((str(r.scientificName), r.eventID, str(r.individualCount)) for r in obs.collect() if not str(r.scientificName).startswith("Taxon"))
+    oithona = [("Oithona", "mc_10", x) for x in ("2.0", "4.0")] + [("Oithona", "mc_2", x) for x in ("1.0", "5.0")]
+    assert got == sorted([("None", "mc_2", "3.0"), ("None", "mc_10", "None"), ("None", "mc_10", "6.0"), *oithona])
