@@ -59,3 +59,17 @@ def test_diversity_of_an_event(spark):
     # The densities of an event's taxa are shuffled once, not again for a join with their total.
     plan = A.event_diversity(obs)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", plan)) == 1
+
+
+def test_events_are_counted_without_a_row_for_each(spark):
+    # The first date has two ids, the id "b" two dates, and two dates have no id.
+    events = [("a", 1, 5), ("b", 1, 5), ("b", 3, 9), ("c", 12, 31), (None, 4, 1), (None, 4, 2), ("d", 7, 1)]
+    rows = [("W", i, dt.date(2004, m, d), t, 1.0, None, "S", t, "F", 2004) for i, m, d in events for t in "AA"]
+    rows.append(("W", "e", dt.date(2005, 1, 5), "A", 2.0, None, "S", "A", "F", 2005))
+    obs = spark.createDataFrame(rows, OBSERVED)
+    assert sorted((r.year, r.n_present, r.n_events) for r in A.taxon_occupancy(obs).collect()) == [(2004, 7, 7), (2005, 1, 1)]
+    (seen,) = A.first_last_seen(obs).collect()
+    assert tuple(seen) == ("S", "A", dt.date(2004, 1, 5), dt.date(2005, 1, 5), 8)
+    assert sorted(map(tuple, A.family_abundance_rollup(obs).collect())) == [("S", 2004, "F", 14.0, 5), ("S", 2005, "F", 2.0, 1)]
+    for analysis in (A.taxon_occupancy, A.first_last_seen, A.family_abundance_rollup):
+        assert "bit_or" in analysis(obs)._jdf.queryExecution().executedPlan().toString()
