@@ -181,7 +181,7 @@ def test_repeated_rows_are_compared_without_moving_single_cells(spark):
     cells = spark.createDataFrame(date_matrix_cells(WB, ["30707", "30721"], rows), CELLS)
     _, workbooks, _, _ = tables(spark)
     found = C.duplicate_matrix_rows(cells.unionAll(cells), workbooks)
-    assert "MapInArrow" in physical_plan(found)
+    assert "MapInArrow" in physical_plan(found) and "collect_list" not in physical_plan(found)
     got = sorted((r.taxa, r.stage, r.first_row, r.n_rows, r.conflicting) for r in found.collect())
     assert got == [("Acartia", None, 3, 2, False), ("Oithona", "adult", 1, 2, True)]
 

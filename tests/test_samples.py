@@ -88,3 +88,12 @@ def test_component_labels_are_never_broadcast(spark):
     found = S.sample_id_components(ids)
     assert {r.component for r in found.collect()} == {1}
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_columns_without_ids_are_found_from_their_headers(spark):
+    cells = spark.createDataFrame([("W", r, 11 + i, h, "1") for r in (1, 2) for i, h in enumerate(("30707", "30721", "Total"))], CELLS)
+    workbooks = spark.createDataFrame([("W", "counts_by_date", "ST01", "ids", LANDED)], WORKBOOKS)
+    ids = spark.createDataFrame([("ids", 1, "30707", "MC 1", None, None)], SAMPLE_IDS)
+    found = S.sample_id_conflicts(ids, workbooks, cells)
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("ids", "column_without_id", "30721", 1), ("ids", "column_without_id", "Total", 1)]
